@@ -1,0 +1,31 @@
+"""Curated Parquet to batch CSV files, incrementally.
+
+A file stream over the curated Parquet folder takes each new data file
+exactly once (the checkpoint records consumed files; nothing is moved or
+deleted), and each micro-batch is written as one batch CSV folder named by
+its batch id, so a retried batch replaces its own output.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from txnflow.sinks.files import write_batch_csv
+
+
+def start_merge(spark: SparkSession, parquet_path: str, schema: T.StructType, batch_folder: str,
+                checkpoint: str, num_files: int = 1) -> StreamingQuery:
+    """Write every not-yet-consumed curated row to batch CSV files, then stop.
+
+    No new files, or only empty ones, is a successful no-op.
+    """
+    stream = spark.readStream.schema(schema).parquet(parquet_path)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            write_batch_csv(batch, batch_folder, f"batch_{batch_id:010d}", num_files)
+
+    return (stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())

@@ -17,11 +17,15 @@ from txnflow.session import use_utc
 from txnflow.sources.tables import curated_layout, curated_table
 
 
+def report_rows_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Full report rows (16 fields and the resolved event time) of the curated data."""
+    use_utc(spark)
+    return report_rows(curated_layout(curated_table(spark, folder)), full=True)
+
+
 def curated_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Full report rows of the curated data that have an event time."""
-    use_utc(spark)
-    rows = report_rows(curated_layout(curated_table(spark, folder)), full=True)
-    return rows.filter(F.col("event_time").isNotNull())
+    return report_rows_full(spark, folder).filter(F.col("event_time").isNotNull())
 
 
 def hourly_spend_buckets(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,3 +149,93 @@ def count_rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n_rows"), F.max("batch_id").alias("_batch"),
                 F.grouping_id().alias("_gid")))
     return agg.select("file_name", F.when(F.col("_gid") == 0, F.col("_batch")).alias("batch_id"), "n_rows")
+
+
+# DuckDB statements of the same results, over the stored tables as views;
+# the tests compare each query with its statement.
+_REPORT_BASE = """
+  SELECT coalesce(try_cast(user_id AS DOUBLE), 0.0) AS "User", amount AS "Amount",
+         (event_time AT TIME ZONE 'UTC') AS t
+  FROM curated_rows
+  WHERE event_time IS NOT NULL
+    AND (user_id IS NULL OR user_id = '' OR try_cast(trim(user_id) AS DOUBLE) IS NOT NULL)
+"""
+
+HOURLY_SPEND_BUCKETS_SQL = f"""
+SELECT strftime(date_trunc('hour', t), '%Y-%m-%dT%H:%M:%SZ') AS "TimeBucket60Min",
+       count(*) AS n_txn, sum("Amount") AS amount_vnd, count(DISTINCT "User") AS n_users
+FROM ({_REPORT_BASE}) GROUP BY 1
+"""
+
+TWO_HOUR_ACTIVITY_SQL = f"""
+SELECT strftime(date_trunc('day', t) + to_hours(CAST(floor(hour(t) / 2) * 2 AS BIGINT)),
+                '%Y-%m-%dT%H:%M:%SZ') AS "TimeBucket2H",
+       count(*) AS n_txn, sum("Amount") AS amount_vnd, sum("Amount") / count(*) AS mean_amount
+FROM ({_REPORT_BASE}) GROUP BY 1
+"""
+
+WEEKDAY_PROFILE_SQL = f"""
+SELECT CAST(isodow(t) - 1 AS INTEGER) AS "DayOfWeekNum", dayname(t) AS "DayOfWeekName",
+       CAST(CASE WHEN isodow(t) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS "IsWeekend",
+       count(*) AS n_txn, sum("Amount") AS amount_vnd, count(DISTINCT CAST(t AS DATE)) AS n_days,
+       sum("Amount") / count(DISTINCT CAST(t AS DATE)) AS amount_per_day
+FROM ({_REPORT_BASE}) GROUP BY 1, 2, 3
+"""
+
+HOUR_WEEKDAY_MATRIX_SQL = f"""
+SELECT CAST(isodow(t) - 1 AS INTEGER) AS "DayOfWeekNum", CAST(hour(t) AS INTEGER) AS "Hour",
+       count(*) AS n_txn, sum("Amount") AS amount_vnd
+FROM ({_REPORT_BASE}) GROUP BY 1, 2
+"""
+
+DAILY_TOTALS_WITH_CHANGE_SQL = f"""
+WITH d AS (SELECT strftime(t, '%Y-%m-%d') AS "TxnDate", count(*) AS n_txn, sum("Amount") AS amount_vnd
+           FROM ({_REPORT_BASE}) GROUP BY 1),
+p AS (SELECT *, lag(amount_vnd) OVER (ORDER BY "TxnDate") AS prev_amount FROM d)
+SELECT "TxnDate", n_txn, amount_vnd, prev_amount,
+       CASE WHEN prev_amount IS NULL OR prev_amount = 0 THEN NULL
+            ELSE 100.0 * (amount_vnd - prev_amount) / prev_amount END AS change_pct
+FROM p
+"""
+
+TOP_MERCHANTS_BY_SPEND_SQL = """
+WITH m AS (SELECT merchant_name, sum(amount) AS amount_vnd, count(*) AS n_txn
+           FROM curated_rows GROUP BY merchant_name),
+r AS (SELECT CAST(row_number() OVER (ORDER BY amount_vnd DESC, merchant_name ASC NULLS LAST) AS INTEGER)
+             AS rank, merchant_name, amount_vnd, n_txn FROM m)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+USER_DAILY_SPEND_SQL = """
+SELECT user_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS txn_date, count(*) AS n_txn,
+       sum(amount) AS amount_vnd, count(DISTINCT card) AS n_cards
+FROM curated_rows WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+CARD_ACTIVITY_SUMMARY_SQL = """
+SELECT user_id, card, count(*) AS n_txn, sum(amount) AS amount_vnd,
+       min(event_time) AT TIME ZONE 'UTC' AS first_event, max(event_time) AT TIME ZONE 'UTC' AS last_event,
+       count(DISTINCT merchant_name) AS n_merchants
+FROM curated_rows GROUP BY 1, 2
+"""
+
+CITY_MERCHANT_ROLLUP_SQL = """
+SELECT CASE grouping(merchant_city, merchant_name) WHEN 0 THEN 'merchant' WHEN 1 THEN 'city' ELSE 'total' END
+           AS level,
+       merchant_city, merchant_name, count(*) AS n_txn, sum(amount) AS amount_vnd
+FROM curated_rows GROUP BY ROLLUP (merchant_city, merchant_name)
+"""
+
+MINUTE_BUCKETS_SQL = """
+SELECT event_time AT TIME ZONE 'UTC' AS event_time,
+       strftime(date_trunc('hour', event_time AT TIME ZONE 'UTC'), '%Y-%m-%dT%H:%M:%SZ') AS bucket_m60,
+       strftime(date_trunc('hour', event_time AT TIME ZONE 'UTC')
+                + to_minutes(CAST(floor(minute(event_time AT TIME ZONE 'UTC') / 25) * 25 AS BIGINT)),
+                '%Y-%m-%dT%H:%M:%SZ') AS bucket_m25
+FROM (SELECT DISTINCT event_time FROM curated_rows WHERE event_time IS NOT NULL)
+"""
+
+COUNT_ROWS_PER_FILE_SQL = """
+SELECT file_name, CASE WHEN grouping(file_name) = 0 THEN max(batch_id) END AS batch_id, count(*) AS n_rows
+FROM curated_rows GROUP BY ROLLUP (file_name)
+"""

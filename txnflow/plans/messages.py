@@ -27,8 +27,22 @@ def daily_rates(spark: SparkSession, folder: str, span: tuple[str, str] | None =
     return resolve_daily_rates(rate_store(spark, folder), rate_responses(spark, folder), span)
 
 
-def curated_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid messages as curated rows: VND amount, event time, hour, weekday."""
+def decode_card_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message decoded into the 15 raw fields, with its position and time."""
+    use_utc(spark)
+    return decode_messages(card_messages(spark, folder), keep=["partition", "offset", "timestamp"])
+
+
+def valid_card_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded messages the stream keeps (not fraud, no error, full date)."""
+    return valid_messages(decode_card_messages(spark, folder))
+
+
+def curate_card_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages as curated rows: VND amount, event time, hour, weekday.
+
+    The batch form of the curation stream, over the stored topic rows.
+    """
     use_utc(spark)
     return curate_messages(card_messages(spark, folder), daily_rates(spark, folder))
 
@@ -126,3 +140,16 @@ def mcc_spend_share(spark: SparkSession, folder: str) -> DataFrame:
     return per_mcc.select("MCC", "n_txn", "amount_vnd",
                           F.when(total != 0, F.col("amount_vnd") / total).alias("share"),
                           F.row_number().over(order).alias("rank"))
+
+
+# DuckDB statement of the same result, over the stored tables as views; the
+# test compares the query with it.
+SUSPECTED_RETRY_DUPLICATES_SQL = """
+SELECT struct_extract(arg_min({'p': "partition", 'o': "offset"}, ("timestamp", "partition", "offset")), 'p')
+           AS "partition",
+       struct_extract(arg_min({'p': "partition", 'o': "offset"}, ("timestamp", "partition", "offset")), 'o')
+           AS "offset",
+       count(*) AS copies,
+       (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS span_s
+FROM card_messages WHERE value IS NOT NULL GROUP BY key, value HAVING count(*) >= 2
+"""

@@ -25,7 +25,7 @@ from txnflow.functions import (
 )
 from txnflow.layouts import DEFAULT_USD_VND_RATE, RAW_FIELDS
 from txnflow.operators.messages import encode_messages
-from txnflow.operators.report import event_time_rule
+from txnflow.operators.report import event_time_rule, report_rows
 from txnflow.session import use_utc
 from txnflow.sources.tables import raw_transactions, read_table
 
@@ -101,7 +101,63 @@ def refund_totals_by_day(spark: SparkSession, folder: str) -> DataFrame:
                  F.countDistinct("User").alias("n_users")))
 
 
+def raw_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Full report rows of the raw card file (USD amounts, times from date parts)."""
+    use_utc(spark)
+    return report_rows(raw_transactions(spark, folder), full=True)
+
+
 def produce_card_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw card file as keyed JSON messages, one per source row."""
     use_utc(spark)
     return encode_messages(raw_transactions(spark, folder))
+
+
+# DuckDB statements of the same results, over the stored tables as views;
+# the tests compare each query with its statement.
+_NUM = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _decimal_sql(x: str) -> str:
+    s = _STRIP.format(x=x)
+    return f"CASE WHEN regexp_matches({s}, {_NUM}) THEN CAST({s} AS DOUBLE) END"
+
+
+CONVERT_AMOUNTS_VND_SQL = f"""
+SELECT amount, coalesce(round_even(abs({_decimal_sql("replace(replace(amount, '$', ''), ',', '')")}) * 25000.0, 0),
+                        0.0) AS amount_vnd
+FROM (SELECT DISTINCT amount FROM source_txn)
+"""
+
+REPORT_AMOUNT_VALUES_SQL = f"""
+SELECT amount, coalesce({_decimal_sql("replace(replace(amount, '$', ''), ',', '')")}, 0.0) AS report_amount
+FROM (SELECT DISTINCT amount FROM source_txn)
+"""
+
+REPORT_USER_VALUES_SQL = f"""
+SELECT user_id,
+       CASE WHEN user_id IS NULL OR user_id = '' THEN 0.0 ELSE {_decimal_sql("user_id")} END AS report_user,
+       (user_id IS NULL OR user_id = '' OR {_decimal_sql("user_id")} IS NOT NULL) AS kept
+FROM (SELECT DISTINCT user_id FROM source_txn)
+"""
+
+ERROR_FRAUD_FLAGS_SQL = """
+SELECT errors, is_fraud,
+       CAST(CASE WHEN lower(regexp_replace(coalesce(errors, ''), '^\\s+|\\s+$', '', 'g'))
+                      IN ('', 'no', 'none', 'false') THEN 0 ELSE 1 END AS INTEGER) AS "HasErrorFlag",
+       CAST(CASE WHEN lower(regexp_replace(coalesce(is_fraud, ''), '^\\s+|\\s+$', '', 'g'))
+                      IN ('yes', 'true', '1') THEN 1 ELSE 0 END AS INTEGER) AS "IsFraudFlag"
+FROM (SELECT DISTINCT errors, is_fraud FROM source_txn)
+"""
+
+DISPLAY_DATE_TIME_SQL = """
+SELECT txn_year, txn_month, txn_day, txn_time,
+       CASE WHEN regexp_matches(txn_day, '^\\s*[+-]?[0-9]+\\s*$') AND regexp_matches(txn_month, '^\\s*[+-]?[0-9]+\\s*$')
+            THEN printf('%02d/%02d/%s', CAST(trim(txn_day) AS BIGINT), CAST(trim(txn_month) AS BIGINT), txn_year)
+            ELSE '' END AS display_date,
+       CASE WHEN txn_time IS NULL THEN ''
+            WHEN len(string_split(txn_time, ':')) = 2 THEN txn_time || ':00'
+            ELSE txn_time END AS display_time
+FROM (SELECT DISTINCT txn_year, txn_month, txn_day, txn_time FROM source_txn)
+"""

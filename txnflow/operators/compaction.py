@@ -22,8 +22,9 @@ from txnflow.session import broadcast_if_small
 # Every column any layout has, in a stable order: curated, then raw, then legacy.
 SNAPSHOT_FIELDS = list(dict.fromkeys(CURATED_FIELDS + RAW_FIELDS + LEGACY_FIELDS))
 
-# Names of files the compaction reads.
-BATCH_NAME = r"^batch_.*\.csv$"
+# Names of files the compaction reads: batch_*.csv, or a part file inside a
+# batch_*.csv folder written by Spark.
+BATCH_NAME = r"^batch_[^/]*\.csv(/[^/]+)?$"
 
 # Marks a quoted empty field while parsing, so "" stays distinct from null.
 _EMPTY = "\u0002"

@@ -19,13 +19,19 @@ from txnflow.sinks.tables import latest_version, version_path
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every file in ``folder``: file_name, line_no, line.
 
+    Part files inside a batch folder written by Spark are named
+    ``batch_<id>.csv/<part file>``, so they count as batch files.
+
     ``line_no`` is exact within a file's first split (the header is 1) and
     null for lines of later splits, which the compaction treats as data.
     Each file's header is found by a grouped minimum over its first split,
     which pre-aggregates per task.
     """
-    text = (spark.read.text(folder)
-            .select(F.col("_metadata.file_name").alias("file_name"),
+    path = F.col("_metadata.file_path")
+    in_batch_dir = F.regexp_extract(path, r"(batch_[^/]*\.csv/[^/]+)$", 1)
+    name = F.when(in_batch_dir != "", in_batch_dir).otherwise(F.col("_metadata.file_name"))
+    text = (spark.read.option("recursiveFileLookup", "true").text(folder)
+            .select(name.alias("file_name"),
                     F.col("_metadata.file_block_start").alias("_start"),
                     F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
     first = (text.filter(F.col("_start") == 0).groupBy(F.col("file_name").alias("_f"))

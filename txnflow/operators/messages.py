@@ -45,8 +45,10 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     parsed = messages.select(
         *[F.col(c) for c in meta],
         F.from_json(F.col("value").cast("string"), RAW_SCHEMA).alias("_data"))
-    return parsed.select(*[F.col(c) for c in meta],
-                         *[F.col("_data")[f].alias(f) for f in RAW_FIELDS])
+    # Expanding the parsed struct through a generator parses each message
+    # once: filters on the fields cannot be pushed below it and re-inlined as
+    # one JSON parse per field reference.
+    return parsed.select(*[F.col(c) for c in meta], F.inline(F.array("_data")))
 
 
 def _non_empty(c: Column) -> Column:

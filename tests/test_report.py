@@ -15,6 +15,12 @@ def test_event_time_rules(spark):
     assert got == [dt.datetime(2024, 1, 4, 23, 21), None, dt.datetime(2024, 1, 7, 6, 21)]
 
 
+def test_empty_time_reads_as_midnight(spark):
+    df = spark.createDataFrame([("2024", "1", "7", ""), ("2024", "1", "7", "25:61")],
+                               "Year string, Month string, Day string, Time string")
+    assert [r["event_time"] for r in report_rows(df).collect()] == [dt.datetime(2024, 1, 7), None]
+
+
 def test_legacy_layout(spark):
     df = spark.createDataFrame([("3", "05/01/2024", "06:21:00", "1000", "5", "X", None, "No"),
                                 ("4", "5-1-2024", "06:21:00", "1000", "5", "X", "Bad PIN", "Yes")],

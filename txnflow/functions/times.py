@@ -74,8 +74,11 @@ def display_time(time: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO 8601 date-time text to an instant; no zone means UTC; junk null."""
-    t = strip_ws(text.cast("string"))
+    """ISO 8601 date-time text to an instant; no zone means UTC; junk null.
+
+    A date followed by a bare ``T`` (an empty time) reads as midnight.
+    """
+    t = F.regexp_replace(strip_ws(text.cast("string")), "T$", "")
     return F.when(t.rlike(ISO_INSTANT_TEXT), _try_cast(t, "timestamp"))
 
 

@@ -39,13 +39,13 @@ def api_usd_rate(status: Column, body: Column) -> Column:
     items = F.from_json(body, "struct<Data: array<string>>")["Data"]
     usd = F.filter(items, lambda x: F.get_json_object(x, "$.currencyCode") == F.lit("USD"))
 
-    def verdict(x: Column) -> Column:
+    def item_outcome(x: Column) -> Column:
         has_sell = F.coalesce(F.array_contains(F.json_object_keys(x), "sell"), F.lit(False))
         sell_text = F.get_json_object(x, "$.sell")
         value = F.when(~has_sell, F.lit(0.0)).otherwise(parse_decimal(sell_text))
         return F.struct(value.isNull().alias("void"), value.alias("value"))
 
-    decisive = F.filter(F.transform(usd, verdict), lambda v: v["void"] | (v["value"] > 0))
+    decisive = F.filter(F.transform(usd, item_outcome), lambda v: v["void"] | (v["value"] > 0))
     first = F.try_element_at(decisive, F.lit(1))
     return F.when((status == 200) & ~first["void"], first["value"])
 

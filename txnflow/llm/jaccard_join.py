@@ -19,11 +19,12 @@ are not expanded into pairs either:
 
 1. Every set is compared with the smallest set of the group that it shares most
    signatures with.  This links nearly all near copies.
-2. Where a signature still spans several components, all its sets are compared
-   with the group's smallest set, and each gets tokens from its differences to
-   that set.  Two sets whose differences are few are linked through it; any
-   other linked pair must share a rare difference, so a token.
-3. Only sets of different components that share a token are compared directly.
+2. Where a signature still spans several components, its sets are joined by
+   their rarest elements.  Elements that no other of these sets holds count as
+   the rarest, so copies with many changes of their own drop out.
+   Each is compared with the one of its partners that has the fewest changes.
+3. Only sets that share such an element and are still in different components
+   are compared pair by pair.
 
 Sets are identified by 64-bit hashes and compared by 32-bit element codes.
 """
@@ -186,43 +187,70 @@ def _codes(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "key long, codes binary")
 
 
-def _tokens(first: np.ndarray, second: np.ndarray, hub: int, percent: int) -> np.ndarray:
-    """Tokens of the differences between a group's smallest set and another of its sets.
+def _tokens(sets: DataFrame, percent: int) -> DataFrame:
+    """``key`` and ``token`` of the elements that a set must share one of with any set that it is linked with.
 
-    Differences are banded by number, and for every band that a partner can be
-    in, the set gives as many of its differences as must include a shared one.
-    Elements that the smallest set lacks come first, as they are rare.
+    ``alone`` counts the set's elements that no other of ``sets`` holds.
+    Elements that no other of ``sets`` holds come first, then the others in the
+    order of their codes.  Linked sets of known sizes share so many elements that
+    the first few of each include a common one, so a set gives these few for
+    every band of sizes that a partner can have.
     """
-    added, lost = np.setdiff1d(second, first, assume_unique=True), np.setdiff1d(first, second, assume_unique=True)
-    changed = np.concatenate([added, lost]).astype(np.uint64)
-    n, most = len(changed), len(second) * (100 + percent) // percent * (100 - percent) // (100 + percent) + 1
-    width = max(4, len(first) * (100 - percent) // (100 + percent))
-    out = []
-    for band in range(max(0, n - most) // width, (n + most) // width + 1):
-        shared = max(1, -(-(n + band * width - most) // 2))
-        pair = sorted((n // width, band))
-        salt = mix(np.array([hub & (2**64 - 1)], np.uint64) + np.uint64(pair[0] << 32 | pair[1]))
-        out.append(mix(changed[:max(0, n - shared + 1)] + salt))
-    return np.concatenate(out).view(np.int64)
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int, tokens: bool = False) -> DataFrame:
-    """``a``, ``b``, whether they are linked and, if asked for, the tokens of ``b`` against ``a``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, codes in zip(batch.column("key").to_pylist(), batch.column("codes").to_pylist(), strict=True):
+                codes = np.frombuffer(codes, np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), key)), pa.array(codes)], names=["key", "code"])
+
+    def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, n, codes in zip(batch.column("key").to_pylist(), batch.column("n").to_pylist(), batch.column("shared"), strict=True):
+                codes, out = np.sort(codes.values.to_numpy()), []
+                for size in range(-(-n * percent // 100), n * 100 // percent + 1):
+                    own, other = _size_band(n), _size_band(size)
+                    if out and other == out[-1][0]:
+                        continue
+                    common = -(-percent * (n + max(_band_start(other), -(-n * percent // 100))) // (100 + percent))
+                    first = codes[:max(0, n - common + 1 - (n - len(codes)))].astype(np.int64).astype(np.uint64)
+                    low, high = sorted((own, other))
+                    out.append((other, mix(first + mix(np.array([low << 32 | high], np.uint64)))))
+                tokens = np.concatenate([x for _, x in out]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(tokens), x)) for x in (key, n - len(codes))] + [pa.array(tokens)],
+                                                 names=["key", "alone", "token"])
+
+    holders = Window.partitionBy("code").orderBy("key")
+    alone = F.lag("key").over(holders).isNull() & F.lead("key").over(holders).isNull()
+    shared = (sets.mapInArrow(split, "key long, code int").withColumn("alone", alone)
+              .groupBy("key").agg(F.count("*").alias("n"), F.collect_list(F.when(~F.col("alone"), F.col("code"))).alias("shared")))
+    return shared.mapInArrow(give, "key long, alone long, token long")
+
+
+def _size_band(size: int) -> int:
+    """Bands of sizes, at least 32 to each doubling."""
+    shift = max(0, size.bit_length() - 6)
+    return shift << 8 | size >> shift
+
+
+def _band_start(band: int) -> int:
+    return (band & 255) << (band >> 8)
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough."""
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("codes").alias("first")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("codes").alias("second")), "b").select("a", "b", "first", "second"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hubs, linked, found = batch.column("a").to_pylist(), [], []
-            for hub, x, y in zip(hubs, batch.column("first"), batch.column("second"), strict=True):
+            linked = []
+            for x, y in zip(batch.column("first"), batch.column("second"), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
-                found.append(_tokens(x, y, hub, percent) if tokens else None)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked), pa.array(found, pa.list_(pa.int64()))],
-                                             names=["a", "b", "linked", "tokens"])
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return both.mapInArrow(run, "a long, b long, linked boolean, tokens array<long>")
+    return both.mapInArrow(run, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -245,7 +273,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     closest = (shared.groupBy("key", "hub").count().groupBy("key").agg(F.max_by("hub", F.struct("count", "hub")).alias("a"))
                .select("a", F.col("key").alias("b")))
-    links = stored(_compare(closest, sets, percent).where("linked").select("a", "b"), "near-links")
+    links = stored(_linked(closest, sets, percent), "near-links")
     component = stored(connected_components(links), "near-components")
 
     def labelled(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -254,15 +282,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     spread = labelled(labelled(shared, "hub", "hub_component"), "key", "key_component")
     open_signatures = spread.where("hub_component <> key_component").select("signature").distinct()
-    rest = shared.join(open_signatures, "signature").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
-    compared = stored(_compare(rest, sets, percent, tokens=True), "compared")
-    tokens = labelled(compared.select("b", F.explode("tokens").alias("token")), "b", "c")
-    mixed = tokens.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("token")
-    tokens = stored(tokens.join(mixed, "token").distinct(), "tokens")
-    pairs = (tokens.alias("x").join(tokens.alias("y"), "token").where("x.b < y.b and x.c <> y.c")
-             .select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct())
-    late = _compare(pairs, sets, percent).where("linked").select("a", "b")
-    links = links.union(compared.where("linked").select("a", "b")).union(late)
+    unsettled = shared.join(open_signatures, "signature").select(F.explode(F.array("hub", "key")).alias("key")).distinct()
+    tokens = stored(_tokens(sets.join(unsettled, "key"), percent), "tokens")
+
+    central = tokens.groupBy("token").agg(F.min_by("key", F.struct("alone", "key")).alias("a"))
+    central = tokens.join(central, "token").where("a <> key").select("a", F.col("key").alias("b")).distinct()
+    links = links.union(stored(_linked(central, sets, percent), "central-links"))
+    component = stored(connected_components(links), "near-components")
+
+    tokens = labelled(tokens, "key", "component")
+    mixed = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
+    tokens = stored(tokens.join(mixed, "token"), "open-tokens")
+    pairs = (tokens.alias("x").join(tokens.alias("y"), "token").where("x.key < y.key and x.component <> y.component")
+             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
+    links = links.union(stored(_linked(pairs, sets, percent), "late-links"))
     component = stored(connected_components(links), "near-components")
 
     keyed = labelled(members, "key", "component")

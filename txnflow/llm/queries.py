@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.llm.bpe_codec import encode_and_decode
+from txnflow.llm.fuzzy_passages import shared_passages
 from txnflow.llm.jaccard_join import near_duplicate_groups
 from txnflow.llm.line_dedup import drop_shared_lines
 from txnflow.llm.page_text import extract_main_text
 from txnflow.llm.personal_data import KINDS, find_personal_data, kind_count, spans_text
 from txnflow.llm.quality_cascade import quality_report
 from txnflow.llm.source_mixing import plan_mix, word_sizes
+from txnflow.llm.suffix_dedup import drop_repeated_bytes
 from txnflow.llm.vector_search import nearest_neighbours
 from txnflow.sources.tables import read_table
 
@@ -51,6 +53,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_report(read_table(spark, folder, "documents"))
 
 
+def fuzzy_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 40 words or more that documents share with at most a fifth of their words changed."""
+    return shared_passages(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings of 200 that occur elsewhere."""
+    kept = drop_repeated_bytes(read_table(spark, folder, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources to weights 5, 2 and 1 takes."""
     plan = plan_mix(word_sizes(read_table(spark, folder, "documents")))

@@ -94,11 +94,15 @@ def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
 
 
 def _picks(group: pd.DataFrame) -> pd.DataFrame:
-    """Documents of each size of one source that are taken once more than the rest."""
-    source_size, target = int(group["source_size"].iloc[0]), float(group["target"].iloc[0])
-    rounds = int(target // source_size) if source_size else 0
-    picked = fit_budget(dict(zip(group["size"], group["n"], strict=True)), round(target - rounds * source_size))
-    return group[["source", "size"]].assign(rounds=rounds, picked=[picked[size] for size in group["size"]])
+    """How many documents of each size of one source are taken once more than all are, twice more, and so on."""
+    source_size, target, max_repeats = int(group["source_size"].iloc[0]), float(group["target"].iloc[0]), int(group["max_repeats"].iloc[0])
+    rounds = int(target // source_size)
+    left, counts, layers = round(target - rounds * source_size), dict(zip(group["size"], group["n"], strict=True)), []
+    while left > 0 and len(layers) < max_repeats - rounds:  # a second layer only where one large document leaves a gap
+        counts = fit_budget(counts, left)
+        layers.append(counts)
+        left -= sum(size * n for size, n in counts.items())
+    return group[["source", "size"]].assign(rounds=rounds, picked=[[layer[size] for layer in layers] for size in group["size"]])
 
 
 def plan_mix(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats: int = 3, seed: int = 1) -> DataFrame:
@@ -117,15 +121,15 @@ def plan_mix(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats:
     same_source = F.col("a.source").eqNullSafe(F.col("b.source"))
     lengths = counts.groupBy("source", "size").agg(F.sum("n").alias("n"))
     picks = (lengths.alias("a").join(targets.alias("b"), same_source)
-             .select("a.*", "source_size", "target").groupBy("source")
-             .applyInPandas(_picks, items.select("source", "size").schema.add("rounds", T.IntegerType()).add("picked", T.LongType())))
+             .select("a.*", "source_size", "target", F.lit(max_repeats).alias("max_repeats")).groupBy("source")
+             .applyInPandas(_picks, items.select("source", "size").schema.add("rounds", T.IntegerType()).add("picked", T.ArrayType(T.LongType()))))
     chosen = starts.alias("a").join(picks.alias("b"), same_source & (F.col("a.size") == F.col("b.size"))).select("a.*", "rounds", "picked")
     rank = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("order", "doc_id"))
     ranked = items.withColumn("rank", rank)
     planned = (ranked.alias("a")
                .join(chosen.alias("b"), same_source & (F.col("a.size") == F.col("b.size")) & (F.col("a.part") == F.col("b.part")), "left")
                .select("a.doc_id", "a.source", "a.size",
-                       F.coalesce(F.col("rounds") + (F.col("before") + F.col("rank") <= F.col("picked")).cast("int"), F.lit(0)).alias("copies")))
+                       F.coalesce(F.col("rounds") + F.size(F.filter("picked", lambda n: F.col("before") + F.col("rank") <= n)), F.lit(0)).alias("copies")))
     return (planned.alias("a").join(targets.alias("b"), same_source)
             .select("a.doc_id", "a.source", "a.size", "source_size", "target", "copies"))
 

@@ -209,8 +209,10 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids[piece]), pa.array(starts[piece] + begin - (ends - sizes)[piece]), pa.array(stop - begin)],
                                              names=["doc_id", "start", "count"])
 
+    n_suffixes = found.where("varied and first").agg(F.sum(F.col("count") + length)).first()[0] or 0
+    shards = max(1, -(-2 * n_suffixes // RUN_TUPLES))
     late = (docs.join(open_segments, "doc_id").mapInArrow(texts, "anchor long, doc_id long, start long, bytes binary")
-            .repartition("anchor").mapInArrow(sort_shard, "doc_id long, start long, count long"))
+            .repartition(shards, "anchor").mapInArrow(sort_shard, "doc_id long, start long, count long"))
     return found.where("twin").select("doc_id", "start", "count").union(late)
 
 

@@ -10,7 +10,7 @@ from compare import data_dir
 from txnflow.layouts import CURATED_FIELDS, RAW_FIELDS
 from txnflow.operators.compaction import SNAPSHOT_FIELDS, batch_inventory, compact_lines
 from txnflow.sinks.files import write_snapshot
-from txnflow.sinks.tables import complete_versions, latest_version, version_path
+from txnflow.sinks.tables import complete_versions, attempt_path, latest_version
 from txnflow.sources.batch_folder import read_lines, read_snapshot
 from txnflow.sources.tables import batch_file_lines
 
@@ -111,7 +111,7 @@ def test_incomplete_versions_are_ignored(spark):
     root = tempfile.mkdtemp(prefix="snap-test-")
     assert latest_version(spark, root) is None
     write_snapshot(spark.createDataFrame([("curated",)], "layout string"), root)
-    spark.range(3).write.csv(version_path(root, 7))  # written but never committed
+    spark.range(3).write.csv(attempt_path(root, 7))  # written but never committed
     assert [r[0] for r in complete_versions(spark, root).collect()] == [0]
 
 

@@ -1,6 +1,7 @@
 """Command-line jobs on small made-up folders."""
 
 import csv
+import datetime as dt
 import json
 import os
 import tempfile
@@ -8,6 +9,10 @@ import tempfile
 from txnflow.jobs import export as export_job
 from txnflow.jobs import land, produce
 from txnflow.layouts import RAW_FIELDS
+from txnflow.operators.compaction import compact_lines
+from txnflow.operators.export import AcceptAllTransport, read_mark
+from txnflow.sinks.tables import attempt_path, latest_version, write_version
+from txnflow.sources.batch_folder import read_lines
 
 # made-up raw card rows for the test
 RAW_ROWS = [["7", "1", "2024", "1", "7", "06:21", "$10.00", "Chip Transaction", "55", "Hollin, North", "QC", "01234",
@@ -34,11 +39,38 @@ def test_produce_to_a_topic_folder(spark, capsys):
     assert sorted(v["Card"] for v in values) == ["1", "2"] and values[0]["Errors?"] == ""
 
 
-def test_land_then_export_cycle(spark):
+def test_land_then_export_cycle(spark, monkeypatch):
     base = tempfile.mkdtemp(prefix="cycle-")
     land.main([raw_csv(), f"{base}/batches"])
-    export_job.main([f"{base}/batches", f"{base}/snapshots", f"{base}/state", f"{base}/receipts"])
+    job = [f"{base}/batches", f"{base}/snapshots", f"{base}/state", f"{base}/receipts"]
+    export_job.main(job)  # a dry run leaves the mark, so the next run sends everything
     receipts = spark.read.parquet(f"{base}/receipts")
     assert receipts.count() == 1 and receipts.first()["n_rows"] == 2
-    marks = spark.read.parquet(f"{base}/state/version=0").first()["mark"]
-    assert marks == "2024-01-08T07:00:00Z"
+    assert read_mark(spark, f"{base}/state") == dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    monkeypatch.setattr(export_job, "HttpTransport", lambda url: AcceptAllTransport())
+    export_job.main([*job, "--url", "test"])
+    assert read_mark(spark, f"{base}/state") == dt.datetime(2024, 1, 8, 7, tzinfo=dt.timezone.utc)
+    assert [r["n_rows"] for r in spark.read.parquet(f"{base}/receipts").collect()] == [2, 2]
+
+
+def test_quotes_commas_and_backslashes_survive(spark):
+    names = ['Joe "Big" Diner, Inc', '"', "back\\slash, x", 'x' * 20_000 + '"']
+    folder = tempfile.mkdtemp(prefix="raw-")
+    with open(f"{folder}/batch_manual_1.csv", "w", newline="", encoding="utf-8") as f:
+        csv.writer(f).writerows([RAW_FIELDS, *[[*RAW_ROWS[0][:9], name, *RAW_ROWS[0][10:]] for name in names]])
+    topic, landed = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="landed-")
+    produce.main([f"{folder}/batch_manual_1.csv", "cards", "--folder", topic])
+    land.main([f"{folder}/batch_manual_1.csv", landed])
+    sent = [json.loads(r["value"]) for r in spark.read.parquet(topic).collect()]
+    assert sorted(x["Merchant City"] for x in sent) == sorted(names) and {x["Is Fraud?"] for x in sent} == {"No"}
+    for batches in (folder, landed):
+        rows = compact_lines(read_lines(spark, batches)).collect()
+        assert sorted(r["Merchant City"] for r in rows) == sorted(names) and {r["Is Fraud?"] for r in rows} == {"No"}
+
+
+def test_a_crashed_write_does_not_block_the_next(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    write_version(spark.range(2), root)
+    spark.range(9).write.parquet(f"{root}/version=1")  # never committed
+    spark.range(9).write.parquet(attempt_path(root, 1))
+    assert write_version(spark.range(3), root).count() == 3 and latest_version(spark, root) == 1

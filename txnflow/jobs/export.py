@@ -3,7 +3,8 @@
 Compacts every ``batch_*.csv`` into a new snapshot version, reads the newest
 complete one, sends report rows newer than the stored mark to ``--url`` in
 requests of 100 rows, writes one receipt per request and advances the mark
-only when every request succeeded.  Without ``--url`` it is a dry run.
+only when every request succeeded.  Without ``--url`` it is a dry run, which
+leaves the mark as it is.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     version = write_snapshot(rows, args.snapshot_root)
     report = report_rows(read_snapshot(spark, args.snapshot_root, version), full=not args.basic, layout_col="layout")
     transport = HttpTransport(args.url) if args.url else AcceptAllTransport()
-    export_since_mark(report, args.state_root, args.receipts_root, transport, size=args.size).show(truncate=False)
+    export_since_mark(report, args.state_root, args.receipts_root, transport, size=args.size,
+                      store_mark=bool(args.url)).show(truncate=False)
 
 
 if __name__ == "__main__":

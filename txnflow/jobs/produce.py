@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txnflow.jobs.common import session
 from txnflow.operators.messages import encode_messages
+from txnflow.sources.batch_folder import RAW_CSV_OPTIONS
 
 
 def main(argv: list[str] | None = None) -> dict:
@@ -25,7 +26,7 @@ def main(argv: list[str] | None = None) -> dict:
     ap.add_argument("--folder", help="write messages as Parquet here instead of Kafka")
     args = ap.parse_args(argv)
     spark = session("produce-card-messages")
-    raw = spark.read.options(header="true", escape="\\").csv(args.csv_path).fillna("")
+    raw = spark.read.options(**RAW_CSV_OPTIONS).csv(args.csv_path).fillna("")
     messages = encode_messages(raw).select(F.col("message_key").alias("key"), F.col("message_value").alias("value"))
     total = messages.count()
     start = time.perf_counter()
@@ -44,6 +45,8 @@ def main(argv: list[str] | None = None) -> dict:
                "success_pct": 100.0 * sent / total if total else 0.0,
                "rows_per_s": total / elapsed if elapsed > 0 else None}
     print(json.dumps(summary))
+    if sent < total:
+        raise SystemExit(1)
     return summary
 
 

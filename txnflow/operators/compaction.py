@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnflow.layouts import CURATED_FIELDS, LAYOUTS, LEGACY_FIELDS, RAW_FIELDS
-from txnflow.session import broadcast_if_small
 
 # Every column any layout has, in a stable order: curated, then raw, then legacy.
 SNAPSHOT_FIELDS = list(dict.fromkeys(CURATED_FIELDS + RAW_FIELDS + LEGACY_FIELDS))
@@ -28,7 +27,7 @@ BATCH_NAME = r"^batch_[^/]*\.csv(/[^/]+)?$"
 
 # Marks a quoted empty field while parsing, so "" stays distinct from null.
 _EMPTY = "\u0002"
-_QUOTED = r'"(?:[^"\\]|\\.|"")*"'
+_QUOTED = r'"(?:[^"\\]++|\\.|"")*+"'
 _MAX_FIELDS = max(len(f) for f in LAYOUTS.values())
 _LINE_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(_MAX_FIELDS)])
 CSV_OPTIONS = {"escape": "\\", "emptyValue": _EMPTY, "ignoreLeadingWhiteSpace": "false",
@@ -73,18 +72,24 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``kind`` is ``data`` or ``malformed``; headers, empty lines and lines of
     files that are not compacted are left out.  The per-file table (one row
-    per file) is broadcast when small, so a large file is never shuffled to
-    one task by the lookup.
+    per file) is small, so Spark broadcasts it.
     """
     files = file_layouts(lines).filter("kept").select("file_name", "header", "layout")
     text = _clean(F.col("line"))
     data = lines.filter(F.coalesce(F.col("line_no"), F.lit(2)) > 1).select("file_name", "line_no", text.alias("text")) \
         .filter(F.col("text") != "")
-    joined = data.join(broadcast_if_small(files), "file_name")
+    joined = data.join(files, "file_name")
     ok = F.coalesce(field_count(F.col("text")) == F.size("header"), F.lit(False))
     return joined.withColumn("kind", F.when(ok, F.lit("data")).otherwise(F.lit("malformed")))
 
 
+def _fields(text: Column) -> Column:
+    """The parsed fields of a line, whose quotes may be escaped by a backslash or by doubling."""
+    doubled = text.rlike(r'[^,"]""|,"""|^"""') & ~text.contains('\\"')
+    schema = _LINE_SCHEMA.simpleString()
+    return F.when(doubled, F.from_csv(text, schema, {**CSV_OPTIONS, "escape": '"'})).otherwise(F.from_csv(text, schema, CSV_OPTIONS))
+
+
 def compact_lines(lines: DataFrame) -> DataFrame:
     """All well-formed batch rows, bound by name and tagged with their layout.
 
@@ -93,7 +98,7 @@ def compact_lines(lines: DataFrame) -> DataFrame:
     """
     rows = classify_lines(lines).filter(F.col("kind") == "data")
     parsed = rows.select("layout", F.col("file_name").alias("source_file"), "line_no", "header",
-                         F.from_csv("text", _LINE_SCHEMA.simpleString(), CSV_OPTIONS).alias("_v"))
+                         _fields(F.col("text")).alias("_v"))
     values = F.array(*[F.col(f"_v.f{i}") for i in range(_MAX_FIELDS)])
 
     def field(name: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnflow.functions.numbers import parse_decimal, strip_ws
 from txnflow.layouts import DEFAULT_USD_VND_RATE
-from txnflow.session import broadcast_if_small, checkpointed
+from txnflow.session import kept_table
 
 # A web page cell only counts as the USD selling rate above this value.
 WEB_RATE_MIN = 20000
@@ -190,14 +190,12 @@ def attach_rate(df: DataFrame, rates: DataFrame, date_col: Column,
                 default_rate: float = DEFAULT_USD_VND_RATE) -> DataFrame:
     """Give each row the rate of ``date_col``'s day; unknown days get the default.
 
-    The per-day rate table is checkpointed, then broadcast when its counted
-    size is small, so the large side is never shuffled for the lookup.
+    The per-day rate table is stored once, so Spark knows that it is small and
+    does not shuffle the large side for the lookup.
     """
     table = rates.select(F.col("rate_date").alias("_rate_date"), F.col("usd_vnd").alias("_usd_vnd"),
                          F.col("rate_source").alias("_rate_source"))
-    # resolved once into the shared checkpoint folder: the size check and the
-    # join then read the stored table instead of re-parsing every payload
-    lookup = broadcast_if_small(checkpointed(table))
+    lookup = kept_table(table, "daily-rates")
     out = df.withColumn("rate_date", date_col)
     out = out.join(lookup, out["rate_date"] == lookup["_rate_date"], "left")
     return (out.withColumn("usd_vnd", F.coalesce("_usd_vnd", F.lit(float(default_rate))))

@@ -11,7 +11,7 @@ from txnflow.operators.export import AcceptAllTransport, export_since_mark
 from txnflow.operators.report import report_rows
 from txnflow.session import use_utc, work_dir
 from txnflow.sinks.files import write_snapshot
-from txnflow.sinks.tables import VERSION_PREFIX, complete_versions
+from txnflow.sinks.tables import latest_version, version_path
 from txnflow.sources.batch_folder import read_snapshot
 from txnflow.sources.tables import batch_file_lines
 
@@ -42,10 +42,9 @@ def latest_snapshot_pick(spark: SparkSession, folder: str, root: str | None = No
     """
     if root is None:
         root, _ = compact_to_snapshot(spark, folder)
-    versions = complete_versions(spark, root)
-    top = versions.orderBy(F.col("version").desc()).limit(1)
-    return top.select("version", F.concat(F.lit(f"{root.rstrip('/')}/{VERSION_PREFIX}"),
-                                          F.col("version").cast("string")).alias("path"))
+    version = latest_version(spark, root)
+    newest = [] if version is None else [(version, version_path(spark, root, version))]
+    return spark.createDataFrame(newest, "version long, path string")
 
 
 def snapshot_report_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session helpers: time zone, shared work folders and size-checked broadcasts."""
+"""Session helpers: time zone, shared work folders and tables kept in them."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a dimension table that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -20,14 +16,17 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local tests, a fresh folder is created
-    and registered as the checkpoint folder.
+    When a local session names none, as in tests, a fresh folder is created
+    and registered as the checkpoint folder.  A cluster must name one, because
+    executors cannot read the driver's own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = configured or tempfile.mkdtemp(prefix="txnflow-")
     sc.setCheckpointDir(folder)
     return (sc.getCheckpointDir() or folder).rstrip("/")
@@ -38,13 +37,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/txnflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is within ``max_rows``.
-
-    Larger tables are joined by shuffle instead, so a dimension that grows
-    past the bound never has to fit in every executor.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+def kept_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new shared work folder and read back, so that its size is known to the optimizer."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()

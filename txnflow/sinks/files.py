@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from txnflow.sinks.tables import commit_version, next_version, version_path
+from txnflow.sinks.tables import attempt_path, commit_version, next_version
 
 CSV_WRITE_OPTIONS = {"header": "true", "escape": "\\", "ignoreLeadingWhiteSpace": "false",
                      "ignoreTrailingWhiteSpace": "false"}
@@ -24,16 +24,18 @@ def write_snapshot(rows: DataFrame, root: str, num_files: int | None = None) ->
     spark = rows.sparkSession
     version = next_version(spark, root)
     out = rows if num_files is None else rows.repartition(num_files)
-    out.write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(version_path(root, version))
-    commit_version(spark, root, version)
+    path = attempt_path(root, version)
+    out.write.options(**CSV_WRITE_OPTIONS).csv(path)
+    commit_version(spark, root, version, path)
     return version
 
 
-def write_batch_csv(rows: DataFrame, folder: str, name: str, num_files: int = 1) -> str:
+def write_batch_csv(rows: DataFrame, folder: str, name: str, num_files: int | None = None) -> str:
     """Write rows as batch CSV folder ``<folder>/<name>.csv`` and return its path.
 
     Writing the same name again replaces it, so a retried batch leaves one copy.
+    Tasks write their files in parallel unless ``num_files`` is given.
     """
     path = f"{folder.rstrip('/')}/{name}.csv"
-    rows.coalesce(num_files).write.options(**CSV_WRITE_OPTIONS).mode("overwrite").csv(path)
+    (rows if num_files is None else rows.coalesce(num_files)).write.options(**CSV_WRITE_OPTIONS).mode("overwrite").csv(path)
     return path

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.operators.compaction import CSV_OPTIONS, SNAPSHOT_FIELDS, _EMPTY
-from txnflow.session import broadcast_if_small
 from txnflow.sinks.tables import latest_version, version_path
 
 
+# The raw card file doubles quotes inside a field; a backslash is ordinary text there.
+RAW_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every file in ``folder``: file_name, line_no, line.
 
@@ -36,7 +39,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
                     F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
     first = (text.filter(F.col("_start") == 0).groupBy(F.col("file_name").alias("_f"))
              .agg(F.min("_id").alias("_hid")))
-    joined = text.join(broadcast_if_small(first), text["file_name"] == first["_f"], "left")
+    joined = text.join(first, text["file_name"] == first["_f"], "left")
     line_no = F.when(F.col("_start") == 0, F.col("_id") - F.col("_hid") + 1).cast("int")
     return joined.select("file_name", line_no.alias("line_no"), "line")
 
@@ -49,7 +52,7 @@ def read_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
     schema = "layout string, source_file string, line_no int, " + ", ".join(
         f"`{f}` string" for f in SNAPSHOT_FIELDS)
     df = spark.read.options(header="true", **CSV_OPTIONS).schema(schema).csv(
-        version_path(root, chosen))
+        version_path(spark, root, chosen))
     return df.select("layout", "source_file", "line_no", *[
         F.when(F.col(f"`{f}`") == _EMPTY, F.lit("")).otherwise(F.col(f"`{f}`")).alias(f)
         for f in SNAPSHOT_FIELDS])

@@ -3,11 +3,13 @@
 A file stream over the curated Parquet folder takes each new data file
 exactly once (the checkpoint records consumed files; nothing is moved or
 deleted), and each micro-batch is written as one batch CSV folder named by
-its batch id, so a retried batch replaces its own output.
+the stream's and its own id, so a retried batch replaces its own output only.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,7 @@ from txnflow.sinks.files import write_batch_csv
 
 
 def start_merge(spark: SparkSession, parquet_path: str, schema: T.StructType, batch_folder: str,
-                checkpoint: str, num_files: int = 1) -> StreamingQuery:
+                checkpoint: str, num_files: int | None = None) -> StreamingQuery:
     """Write every not-yet-consumed curated row to batch CSV files, then stop.
 
     No new files, or only empty ones, is a successful no-op.
@@ -25,7 +27,9 @@ def start_merge(spark: SparkSession, parquet_path: str, schema: T.StructType, ba
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            write_batch_csv(batch, batch_folder, f"batch_{batch_id:010d}", num_files)
+            # the stream's id is kept in its checkpoint, so it survives restarts and differs between checkpoints
+            stream_id = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+            write_batch_csv(batch, batch_folder, f"batch_{stream_id}_{batch_id:010d}", num_files)
 
     return (stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

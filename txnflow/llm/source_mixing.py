@@ -54,11 +54,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], max_repeats: int) -
 def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
     """How many documents of each size to take so that their sizes sum to about ``budget``.
 
-    ``counts`` gives the documents there are of each positive size, and holds at
-    least ``budget`` words in all.
+    ``counts`` gives the documents there are of each positive size.  All are taken
+    if they hold less than ``budget``.
     """
     taken = dict.fromkeys(counts, 0)
-    if not counts or budget <= 0:
+    if not any(counts.values()) or budget <= 0:
         return taken
     whole = sum(size * n for size, n in counts.items())
     fitted = min(budget, 4 * max(counts) + 1000)  # left to the knapsack

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from txnflow.llm.stored import stored
 from txnflow.session import ship_package
 
-SAMPLE_VECTORS = 12_000
+SAMPLE_VECTORS = 8_000
 PARTS = 32
 # Vectors and queries that one comparison holds at most, on average.
 BLOCK_VECTORS = 4096
@@ -50,7 +50,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 def nearest_in_sample(vectors: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
     """Rows of the ``k`` vectors with the largest inner product with each query but itself."""
     found = []
-    for rows in np.array_split(queries, max(1, len(queries) // 500)):
+    for rows in np.array_split(queries, max(1, len(queries) // 100)):
         near = vectors[rows] @ vectors.T
         near[np.arange(len(rows)), rows] = -np.inf
         found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])

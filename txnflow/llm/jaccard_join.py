@@ -23,8 +23,10 @@ are not expanded into pairs either:
    their rarest elements.  Elements that no other of these sets holds count as
    the rarest, so copies with many changes of their own drop out.
    Each is compared with the one of its partners that has the fewest changes.
-3. Only sets that share such an element and are still in different components
-   are compared pair by pair.
+3. What is left are sets that differ from that partner in too many elements but
+   may be linked with another set around it.  Two such sets have much of their
+   differences from the partner in common, so they are joined by the rarest
+   elements of these differences, and only the pairs found so are compared.
 
 Sets are identified by 64-bit hashes and compared by 32-bit element codes.
 """
@@ -236,21 +238,65 @@ def _band_start(band: int) -> int:
     return (band & 255) << (band >> 8)
 
 
+def _with_codes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with the element codes of both sets, ``first`` and ``second``."""
+    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("codes").alias("first")), "a")
+            .join(sets.select(F.col("key").alias("b"), F.col("codes").alias("second")), "b").select("a", "b", "first", "second"))
+
+
+def _codes_of_rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for x, y in zip(batch.column("first"), batch.column("second"), strict=True):
+        yield np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("codes").alias("first")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("codes").alias("second")), "b").select("a", "b", "first", "second"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for x, y in zip(batch.column("first"), batch.column("second"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
+            for x, y in _codes_of_rows(batch):
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return both.mapInArrow(run, "a long, b long")
+    return _with_codes(pairs, sets).mapInArrow(run, "a long, b long")
+
+
+def _pairs_around(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets ``b`` around the same set ``a`` that may be linked though one of them isn't linked with ``a``.
+
+    With D the elements in which a set of n elements differs from ``a``, its
+    ``excess`` is (100 + percent) D - (100 - percent) n.  Two sets are linked
+    when their differences share at least the sum of their excesses over
+    2 (100 + percent) elements.  No excess is below that of ``a`` itself, whose
+    negative is ``reach``, and the sets linked with ``a`` are those whose excess
+    is at most ``reach``.  So each set knows how many elements it must share with
+    a partner, and gives only as many of its rarest as must include a common one:
+    ``wide`` ones for any partner, ``narrow`` ones for partners not linked with ``a``.
+    The first element that two sets share leaves both only so many more to share.
+    """
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, (x, y) in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), _codes_of_rows(batch), strict=True):
+                codes = np.setxor1d(x, y).view(np.int32)
+                excess, reach = (100 + percent) * len(codes) - (100 - percent) * len(y), (100 - percent) * len(x)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), v)) for v in (a, b, excess, reach)] + [pa.array(codes)],
+                                                 names=["a", "b", "excess", "reach", "code"])
+
+    found = stored(_with_codes(around, sets).mapInArrow(differences, "a long, b long, excess long, reach long, code int"), "differences")
+    held = found.groupBy("a", "code").agg(F.count("*").alias("held")).where("held > 1")
+    step = 2 * (100 + percent)
+    given = (found.join(held, ["a", "code"]).groupBy("a", "b", "excess", "reach").agg(F.sort_array(F.collect_list(F.struct("held", "code"))).alias("codes"))
+             .withColumn("wide", F.expr(f"if(excess > reach, size(codes) - ceil((excess - reach) / {step}), -1)"))
+             .withColumn("narrow", F.expr(f"size(codes) - ceil((excess + reach + 1) / {step})"))
+             .select("*", F.size("codes").alias("n"), F.posexplode("codes.code").alias("at", "code")).where("at <= wide or at <= narrow")
+             .select("a", "b", "code", "excess", (F.col("n") - F.col("at")).alias("left"), F.expr("at <= wide").alias("wide"), F.expr("at <= narrow").alias("narrow")))
+    given = stored(given, "difference-tokens")
+    return (given.where("wide").alias("x").join(given.where("narrow").alias("y"), ["a", "code"])
+            .where(f"x.b <> y.b and {step} * least(x.left, y.left) >= x.excess + y.excess")
+            .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -286,16 +332,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     tokens = stored(_tokens(sets.join(unsettled, "key"), percent), "tokens")
 
     central = tokens.groupBy("token").agg(F.min_by("key", F.struct("alone", "key")).alias("a"))
-    central = tokens.join(central, "token").where("a <> key").select("a", F.col("key").alias("b")).distinct()
-    links = links.union(stored(_linked(central, sets, percent), "central-links"))
+    central = stored(tokens.join(central, "token").where("a <> key").select("token", "a", F.col("key").alias("b")), "central-pairs")
+    links = links.union(stored(_linked(central.select("a", "b").distinct(), sets, percent), "central-links"))
     component = stored(connected_components(links), "near-components")
 
-    tokens = labelled(tokens, "key", "component")
-    mixed = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-    tokens = stored(tokens.join(mixed, "token"), "open-tokens")
-    pairs = (tokens.alias("x").join(tokens.alias("y"), "token").where("x.key < y.key and x.component <> y.component")
-             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
-    links = links.union(stored(_linked(pairs, sets, percent), "late-links"))
+    spread = labelled(labelled(central, "a", "a_component"), "b", "b_component")
+    open_tokens = spread.where("a_component <> b_component").select("token").distinct()
+    around = central.join(open_tokens, "token").select("a", "b").distinct()
+    pairs = labelled(labelled(_pairs_around(around, sets, percent), "a", "a_component"), "b", "b_component")
+    links = links.union(stored(_linked(pairs.where("a_component <> b_component").select("a", "b"), sets, percent), "late-links"))
     component = stored(connected_components(links), "near-components")
 
     keyed = labelled(members, "key", "component")

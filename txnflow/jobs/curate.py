@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame
+
 from txnflow.jobs.common import session
 from txnflow.operators.rates import resolve_daily_rates
 from txnflow.sources.topic import kafka_stream, topic_dump_stream
@@ -29,7 +31,10 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = ap.parse_args(argv)
     spark = session("curate-card-stream")
-    rates = resolve_daily_rates(spark.read.parquet(args.rate_store), spark.read.parquet(args.rate_responses))
+
+    def rates() -> DataFrame:
+        return resolve_daily_rates(spark.read.parquet(args.rate_store), spark.read.parquet(args.rate_responses))
+
     messages = topic_dump_stream(spark, args.dump) if args.dump else kafka_stream(spark, args.servers, args.topic)
     queries = start_curation(messages, rates, args.output_path, args.checkpoint, args.trigger,
                              available_now=args.once, console=args.console)

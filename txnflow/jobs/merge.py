@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 
 from txnflow.jobs.common import session
+from txnflow.streaming.curation import read_curated
 from txnflow.streaming.merge import start_merge
 
 
@@ -15,7 +16,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("checkpoint")
     args = ap.parse_args(argv)
     spark = session("merge-curated-to-csv")
-    schema = spark.read.parquet(args.parquet_path).schema
+    schema = read_curated(spark, args.parquet_path).schema
     start_merge(spark, args.parquet_path, schema, args.batch_folder, args.checkpoint).awaitTermination()
 
 

@@ -8,13 +8,12 @@ the stream's and its own id, so a retried batch replaces its own output only.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from txnflow.sinks.files import write_batch_csv
+from txnflow.streaming.checkpoints import stream_id
 
 
 def start_merge(spark: SparkSession, parquet_path: str, schema: T.StructType, batch_folder: str,
@@ -23,13 +22,11 @@ def start_merge(spark: SparkSession, parquet_path: str, schema: T.StructType, ba
 
     No new files, or only empty ones, is a successful no-op.
     """
-    stream = spark.readStream.schema(schema).parquet(parquet_path)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(parquet_path)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            # the stream's id is kept in its checkpoint, so it survives restarts and differs between checkpoints
-            stream_id = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
-            write_batch_csv(batch, batch_folder, f"batch_{stream_id}_{batch_id:010d}", num_files)
+            write_batch_csv(batch, batch_folder, f"batch_{stream_id(spark, checkpoint)}_{batch_id:010d}", num_files)
 
     return (stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -15,7 +15,8 @@ share a ``doc_id`` should hold the same text.
    ``2h`` bytes is induced from the order by the first ``h``, and suffixes that
    share a rank have a common prefix of that length.  The tuples of two ranks
    go through a queue of sorted runs on disk, so a shard can be much larger than
-   memory.  Suffixes that still share a rank at ``length`` bytes are repeated.
+   memory.  A suffix with a rank of its own is settled and leaves the sort; those
+   that still share a rank at ``length`` bytes are repeated.
 """
 
 from __future__ import annotations
@@ -73,20 +74,30 @@ def segments(texts: TextBatch, length: int) -> tuple[np.ndarray, ...]:
     return owner[first], begin - texts.offsets[owner[first]], count, hashes[anchor[first]].view(np.int64), content.view(np.int64)
 
 
+def _sorted(tuples: np.ndarray) -> np.ndarray:
+    """``tuples`` by ``first``, then ``second``; as one number where both fit, which sorts much faster."""
+    first, second = tuples["first"], tuples["second"]
+    if not first.any():
+        return tuples[np.argsort(second)]
+    if max(first.max(), second.max()) < 1 << 32:
+        return tuples[np.argsort(first << np.uint64(32) | second)]
+    return tuples[np.lexsort((second, first))]
+
+
 class SortedRuns:
     """A queue that gives tuples in order; beyond ``RUN_TUPLES`` they wait on disk as sorted runs."""
 
     def __init__(self) -> None:
         self.runs: list[np.ndarray] = []
-        self.files: list = []
 
     def push(self, tuples: np.ndarray) -> None:
-        tuples = tuples[np.lexsort((tuples["second"], tuples["first"]))]
+        if not len(tuples):
+            return
+        tuples = _sorted(tuples)
         if self.runs or len(tuples) >= RUN_TUPLES:
             file = tempfile.TemporaryFile()
             tuples.tofile(file)
             file.flush()
-            self.files.append(file)
             tuples = np.memmap(file, dtype=_TUPLE, mode="r", shape=len(tuples))
         self.runs.append(tuples)
 
@@ -111,47 +122,62 @@ class SortedRuns:
                         high = middle
                 parts.append(np.asarray(run[at[i]:low]))
                 at[i] = low
-            block = np.concatenate(parts)
-            yield block[np.lexsort((block["second"], block["first"]))]
-
-
-def _ranked(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Ranks of the pairs (first, second); equal pairs share one.  Inputs may be on disk."""
-    queue = SortedRuns()
-    for start in range(0, len(first), RUN_TUPLES):
-        part = np.empty(len(first[start:start + RUN_TUPLES]), dtype=_TUPLE)
-        part["first"], part["second"] = first[start:start + RUN_TUPLES], second[start:start + RUN_TUPLES]
-        part["at"] = np.arange(start, start + len(part))
-        queue.push(part)
-    ranks, done = _array(len(first)), 0
+            yield _sorted(np.concatenate(parts))
+
+
+def _array(n: int, dtype: type) -> np.ndarray:
+    """Zeros for ``n`` places, on disk if they are many."""
+    return np.zeros(n, dtype) if n < RUN_TUPLES else np.memmap(tempfile.TemporaryFile(), dtype=dtype, mode="w+", shape=n)
+
+
+def _refine(queue: SortedRuns, ranks: np.ndarray) -> np.ndarray:
+    """Set the ranks of the queued places, and return which of them share theirs.
+
+    A rank is the number of places sorted before its group, so a group's parts
+    are numbered on from its old rank and the other ranks stay as they are.
+    """
+    shared, last, carried = _array(len(ranks), bool), None, 0
     for block in queue.blocks():
-        new = np.ones(len(block), dtype=np.uint64)
-        new[1:] = (block["first"][1:] != block["first"][:-1]) | (block["second"][1:] != block["second"][:-1])
-        order = np.cumsum(new, dtype=np.uint64) + np.uint64(done)
-        ranks[block["at"]] = order
-        done = int(order[-1]) if len(order) else done
-    return ranks
-
-
-def _array(n: int) -> np.ndarray:
-    """Room for ``n`` ranks, on disk if they are many."""
-    return np.zeros(n, np.uint64) if n < RUN_TUPLES else np.memmap(tempfile.TemporaryFile(), dtype=np.uint64, mode="w+", shape=n)
-
-
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """The rank of the ``length`` (8 or more) bytes from each place; equal strings share one."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    ranks, size = _array(len(data)), 8
-    for shift in range(8):
-        ranks += padded[shift:shift + len(data)].astype(np.uint64) << np.uint64(56 - 8 * shift)
-    ranks = _ranked(ranks, _array(len(data)))
-    while size < length:
+        first, places = block["first"], np.arange(len(block))
+        group = np.append(True, first[1:] != first[:-1])
+        part = group | np.append(True, block["second"][1:] != block["second"][:-1])
+        group_start = np.maximum.accumulate(np.where(group, places, 0))
+        if last == int(first[0]):  # the group began in an earlier block
+            group_start[first == first[0]] = -carried
+        part_start = np.maximum.accumulate(np.where(part, places, 0))
+        ranks[block["at"]] = first + (part_start - group_start).astype(np.uint64)
+        shared[block["at"]] = ~(part & np.append(part[1:], True))
+        last, carried = int(first[-1]), len(block) - int(group_start[-1])
+    return shared
+
+
+def repeated_places(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Places in ``data`` whose next ``length`` (8 or more) bytes also start at another place.
+
+    ``ends`` are the ends of the pieces that ``data`` holds; strings do not cross
+    them.  Places with a rank of their own are settled and leave the sort.
+    """
+    n = int(ends[-1])
+    ranks, shared, size, step = _array(n, np.uint64), None, 8, 0
+    while True:
+        queue = SortedRuns()
+        for start in range(0, n, RUN_TUPLES):
+            places = np.arange(start, min(start + RUN_TUPLES, n))
+            inside = places + size <= ends[np.searchsorted(ends, places, side="right")]
+            places = places[inside if shared is None else inside & shared[start:start + RUN_TUPLES]]
+            part = np.zeros(len(places), dtype=_TUPLE)
+            part["at"] = places
+            if shared is None:
+                for i in range(8):
+                    part["second"] |= data[places + i].astype(np.uint64) << np.uint64(56 - 8 * i)
+            else:
+                part["first"], part["second"] = ranks[places], ranks[places + step]
+            queue.push(part)
+        shared = _refine(queue, ranks)
+        if size == length:
+            return shared
         step = min(size, length - size)  # the last two prefixes overlap
-        second = _array(len(data))
-        second[:len(data) - step] = ranks[step:]
-        ranks = _ranked(ranks, second)
         size += step
-    return ranks.astype(np.int64)
 
 
 def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
@@ -193,16 +219,11 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
                     sizes.append(len(piece))
             if not sizes:
                 return
-            file.write(bytes(length))
             file.flush()
             data = np.memmap(file, dtype=np.uint8, mode="r")
             ids, starts, sizes = np.concatenate(ids), np.concatenate(starts), np.array(sizes)
             ends = np.cumsum(sizes)
-            # strings that run over the end of their segment are not in the text
-            whole = np.ones(len(data) - length, dtype=bool)
-            for i in range(1, length):
-                whole[ends - i] = False
-            again = _repeated_among(data, whole, length)
+            again = repeated_places(data, ends, length)
             edges = np.flatnonzero(np.diff(np.concatenate([[0], again.astype(np.int8), [0]])))
             begin, stop = edges[::2], edges[1::2]
             piece = np.searchsorted(ends, begin, side="right")
@@ -216,15 +237,6 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     return found.where("twin").select("doc_id", "start", "count").union(late)
 
 
-def _repeated_among(data: np.ndarray, whole: np.ndarray, length: int) -> np.ndarray:
-    """Places whose string is ``whole`` and equals that of another such place."""
-    ranks = suffix_ranks(data, length)[:len(whole)]
-    counts = np.bincount(ranks[whole])
-    again = np.zeros(len(whole), dtype=bool)
-    again[whole] = counts[ranks[whole]] > 1
-    return again
-
-
 def drop_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the bytes that stay."""
     ship_package(docs.sparkSession)

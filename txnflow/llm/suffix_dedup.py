@@ -36,6 +36,9 @@ from txnflow.session import ship_package
 ANCHOR_BYTES = 48
 # Tuples that a shard sorts in memory; more go to disk in runs of this size.
 RUN_TUPLES = 1 << 22
+# Size of the tables that tell strings which occur once from others before the sort.
+HASH_BITS = 25
+HASH_BLOCK = 1 << 17
 _TUPLE = np.dtype([("first", "<u8"), ("second", "<u8"), ("at", "<i8")])
 
 
@@ -60,7 +63,7 @@ def segments(texts: TextBatch, length: int) -> tuple[np.ndarray, ...]:
     smallest = _window_minimum(hashes >> np.uint64(28) << np.uint64(28) | places.astype(np.uint64), length - k + 1)
     anchor = (smallest & np.uint64((1 << 28) - 1)).astype(np.int64)
     starts = np.arange(n - length + 1)
-    owner = np.searchsorted(texts.offsets, starts, side="right") - 1
+    owner = np.repeat(np.arange(texts.rows), np.diff(texts.offsets))[:len(starts)]
     inside = starts + length <= texts.offsets[owner + 1]
     starts, anchor, owner = starts[inside], anchor[inside], owner[inside]
     if not len(starts):
@@ -151,27 +154,64 @@ def _refine(queue: SortedRuns, ranks: np.ndarray) -> np.ndarray:
     return shared
 
 
+def _words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place as one number, without a copy."""
+    return np.ndarray(max(0, len(data) - 7), dtype="<u8", buffer=data, strides=(1,))
+
+
+def _candidates(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Places that can lie in a repeated string: a hash of the bytes around them occurs twice.
+
+    Two tables of fixed size note which hashes were seen and which of them again;
+    a collision only lets a place through to the sort.
+    """
+    words, parts, n = _words(data), min(4, length // 8), int(ends[-1])
+    last = max(0, n - 8 * parts + 1)
+    seen, again = np.zeros(1 << HASH_BITS, bool), np.zeros(1 << HASH_BITS, bool)
+
+    def hashes(start: int) -> np.ndarray:
+        stop = min(start + HASH_BLOCK, last)
+        value = np.zeros(stop - start, np.uint64)
+        for i in range(parts):
+            value ^= words[start + 8 * i:stop + 8 * i]
+            value *= np.uint64(0x9E3779B97F4A7C15)
+            value ^= value >> np.uint64(32)
+        return (value >> np.uint64(64 - HASH_BITS - 8)).astype(np.uint32) & np.uint32((1 << HASH_BITS) - 1)
+
+    for start in range(0, last, HASH_BLOCK):
+        found = np.sort(hashes(start))
+        again[found[1:][found[1:] == found[:-1]]] = True
+        again[found[seen[found]]] = True
+        seen[found] = True
+    inside = _array(n, bool)
+    for start in range(0, last, HASH_BLOCK):
+        twice = again[hashes(start)]
+        for i in range(parts):
+            inside[start + 8 * i:start + 8 * i + len(twice)] |= twice
+    return inside
+
+
 def repeated_places(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """Places in ``data`` whose next ``length`` (8 or more) bytes also start at another place.
 
     ``ends`` are the ends of the pieces that ``data`` holds; strings do not cross
-    them.  Places with a rank of their own are settled and leave the sort.
+    them.  Places with a rank of their own are settled and leave the sort, and so
+    does every place whose string goes on at a settled one.
     """
-    n = int(ends[-1])
-    ranks, shared, size, step = _array(n, np.uint64), None, 8, 0
+    n, words = int(ends[-1]), _words(data)
+    ranks, shared, size, step = _array(n, np.uint64), _candidates(data, ends, length), 8, 0
     while True:
         queue = SortedRuns()
         for start in range(0, n, RUN_TUPLES):
-            places = np.arange(start, min(start + RUN_TUPLES, n))
-            inside = places + size <= ends[np.searchsorted(ends, places, side="right")]
-            places = places[inside if shared is None else inside & shared[start:start + RUN_TUPLES]]
+            places = start + np.flatnonzero(shared[start:start + RUN_TUPLES])
+            places = places[places + size <= ends[np.searchsorted(ends, places, side="right")]]
+            places = places[shared[places + step]]
             part = np.zeros(len(places), dtype=_TUPLE)
             part["at"] = places
-            if shared is None:
-                for i in range(8):
-                    part["second"] |= data[places + i].astype(np.uint64) << np.uint64(56 - 8 * i)
-            else:
+            if step:
                 part["first"], part["second"] = ranks[places], ranks[places + step]
+            else:
+                part["second"] = words[places]
             queue.push(part)
         shared = _refine(queue, ranks)
         if size == length:
@@ -190,14 +230,14 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(owner)), *map(pa.array, rest)],
                                                  names=["doc_id", "start", "count", "anchor", "content"])
 
-    same, order = Window.partitionBy("anchor"), Window.partitionBy("anchor").orderBy("content")
-    before, after = F.lag("content").over(order), F.lead("content").over(order)
-    found = stored(docs.mapInArrow(cut, "doc_id long, start long, count long, anchor long, content long")
-                   .withColumn("first", F.coalesce(before != F.col("content"), F.lit(True)))
-                   .withColumn("twin", ~F.col("first") | F.coalesce(after == F.col("content"), F.lit(False)))
-                   .withColumn("varied", F.min("content").over(same) != F.max("content").over(same))
-                   .where("twin or varied"), "repeated-segments")
-    open_segments = (found.where("varied and first").groupBy("doc_id")
+    cuts = stored(docs.mapInArrow(cut, "doc_id long, start long, count long, anchor long, content long"), "segments")
+    # one row for equal segments, so neither copies nor a common passage meet in one task
+    groups = (cuts.groupBy("anchor", "content")
+              .agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("doc_id", "start", "count")])
+              .withColumn("varied", F.count("*").over(Window.partitionBy("anchor")) > 1))
+    found = stored(groups.where("varied or copies > 1"), "repeated-segments")
+    twins = cuts.join(found.where("copies > 1").select("anchor", "content").hint("shuffle_hash"), ["anchor", "content"], "left_semi")
+    open_segments = (found.where("varied").groupBy("doc_id")
                      .agg(F.collect_list(F.struct("start", "count", "anchor")).alias("segments")))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,11 +270,11 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids[piece]), pa.array(starts[piece] + begin - (ends - sizes)[piece]), pa.array(stop - begin)],
                                              names=["doc_id", "start", "count"])
 
-    n_suffixes = found.where("varied and first").agg(F.sum(F.col("count") + length)).first()[0] or 0
+    n_suffixes = found.where("varied").agg(F.sum(F.col("count") + length)).first()[0] or 0
     shards = max(1, -(-2 * n_suffixes // RUN_TUPLES))
     late = (docs.join(open_segments, "doc_id").mapInArrow(texts, "anchor long, doc_id long, start long, bytes binary")
             .repartition(shards, "anchor").mapInArrow(sort_shard, "doc_id long, start long, count long"))
-    return found.where("twin").select("doc_id", "start", "count").union(late)
+    return twins.select("doc_id", "start", "count").union(late)
 
 
 def drop_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:

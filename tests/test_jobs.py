@@ -6,12 +6,13 @@ import json
 import os
 import tempfile
 
+from txnflow.jobs import backfill, land, produce, republish
 from txnflow.jobs import export as export_job
-from txnflow.jobs import land, produce
 from txnflow.layouts import RAW_FIELDS
 from txnflow.operators.compaction import compact_lines
 from txnflow.operators.export import AcceptAllTransport, read_mark
 from txnflow.sinks.tables import attempt_path, latest_version, write_version
+from txnflow.sinks.topic import producer_options
 from txnflow.sources.batch_folder import read_lines
 
 # made-up raw card rows for the test
@@ -74,3 +75,24 @@ def test_a_crashed_write_does_not_block_the_next(spark):
     spark.range(9).write.parquet(f"{root}/version=1")  # never committed
     spark.range(9).write.parquet(attempt_path(root, 1))
     assert write_version(spark.range(3), root).count() == 3 and latest_version(spark, root) == 1
+
+
+def test_backfill_adds_files_that_compaction_reads(spark):
+    folder, stored = tempfile.mkdtemp(prefix="batches-"), tempfile.mkdtemp(prefix="rates-")
+    # made-up rates for the test
+    spark.createDataFrame([("07/01/2024", 25500.0, dt.datetime(2024, 1, 7))], "date string, usd_sell double, written_at timestamp").write.parquet(f"{stored}/store")
+    spark.createDataFrame([], "fetched_at timestamp, source string, status int, body string").write.parquet(f"{stored}/responses")
+    backfill.main([raw_csv(), folder, "--rate-store", f"{stored}/store", "--rate-responses", f"{stored}/responses"])
+    rows = compact_lines(read_lines(spark, folder)).collect()
+    assert [(r["User"], float(r["Amount"]), r["Merchant City"]) for r in rows] == [("7", 255000.0, "Hollin, North")]
+
+
+def test_republish_drops_retries_and_passes_writer_settings(spark):
+    source, target = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="clean-")
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(0, i, b"1", b"{}", start + dt.timedelta(seconds=s)) for i, s in enumerate([0, 5, 600])]
+    spark.createDataFrame(rows, "partition int, offset long, key binary, value binary, timestamp timestamp").write.mode("append").parquet(source)
+    republish.main([source, "clean", "--folder", target])
+    assert [(bytes(r.key), bytes(r.value), r.topic) for r in spark.read.parquet(target).collect()] == [(b"1", b"{}", "clean")] * 2
+    assert producer_options("broker:9092") == {"kafka.bootstrap.servers": "broker:9092", "kafka.acks": "1",
+                                               "kafka.compression.type": "snappy", "kafka.retries": "3"}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txnflow.jobs.common import session
 from txnflow.operators.messages import encode_messages
+from txnflow.sinks.topic import producer_options, write_topic
 from txnflow.sources.batch_folder import RAW_CSV_OPTIONS
 
 
@@ -24,6 +25,9 @@ def main(argv: list[str] | None = None) -> dict:
     ap.add_argument("topic")
     ap.add_argument("--servers", help="Kafka bootstrap servers")
     ap.add_argument("--folder", help="write messages as Parquet here instead of Kafka")
+    ap.add_argument("--acks", default="1", help="replicas that must acknowledge a message: 0, 1 or all")
+    ap.add_argument("--compression", default="snappy")
+    ap.add_argument("--retries", type=int, default=3)
     args = ap.parse_args(argv)
     spark = session("produce-card-messages")
     raw = spark.read.options(**RAW_CSV_OPTIONS).csv(args.csv_path).fillna("")
@@ -31,11 +35,7 @@ def main(argv: list[str] | None = None) -> dict:
     total = messages.count()
     start = time.perf_counter()
     try:
-        if args.folder:
-            messages.withColumn("topic", F.lit(args.topic)).write.mode("append").parquet(args.folder)
-        else:
-            (messages.write.format("kafka").option("kafka.bootstrap.servers", args.servers)
-             .option("topic", args.topic).save())
+        write_topic(messages, args.topic, producer_options(args.servers, args.acks, args.compression, args.retries), args.folder)
         sent = total
     except Exception as err:  # the whole write failed; report it as such
         print(f"delivery failed: {err}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.functions.numbers import parse_decimal, strip_ws
@@ -201,3 +201,43 @@ def attach_rate(df: DataFrame, rates: DataFrame, date_col: Column,
     return (out.withColumn("usd_vnd", F.coalesce("_usd_vnd", F.lit(float(default_rate))))
             .withColumn("rate_source", F.coalesce("_rate_source", F.lit("default")))
             .drop("_rate_date", "_usd_vnd", "_rate_source"))
+
+
+def rate_periods(store: DataFrame, responses: DataFrame) -> DataFrame:
+    """Which rate of a day was known from when until when.
+
+    One row per day and moment at which its stored, API or web rate changed:
+    rate_date, known_from, known_until (null: still valid), usd_vnd and
+    rate_source, both null where nothing usable was known.
+    """
+    writes = (store.select(store_dates(store).alias("rate_date"), F.col("written_at").alias("at"), "usd_sell")
+              .where("rate_date is not null and at is not null")
+              .groupBy("rate_date", "at").agg(F.max("usd_sell").alias("v"))
+              .select("rate_date", "at", F.struct(F.when(F.col("v") > 0, F.col("v")).alias("v")).alias("stored")))
+    api = first_rate_per_day(rates_from_api(responses)).select("rate_date", F.col("fetched_at").alias("at"), F.col("usd_rate").alias("api"))
+    web = first_rate_per_day(rates_from_web(responses)).select("rate_date", F.col("fetched_at").alias("at"), F.col("usd_rate").alias("web"))
+    changes = (writes.unionByName(api, allowMissingColumns=True).unionByName(web, allowMissingColumns=True)
+               .groupBy("rate_date", "at").agg(*[F.max(c).alias(c) for c in ("stored", "api", "web")]))
+    day = Window.partitionBy("rate_date").orderBy("at")
+    known = changes.select("rate_date", F.col("at").alias("known_from"), F.lead("at").over(day).alias("known_until"),
+                           *[F.last(c, ignorenulls=True).over(day).alias(c) for c in ("stored", "api", "web")])
+    source = (F.when(F.col("stored.v").isNotNull(), "stored").when(F.col("api").isNotNull(), "api")
+              .when(F.col("web").isNotNull(), "web"))
+    return known.select("rate_date", "known_from", "known_until", F.coalesce("stored.v", "api", "web").alias("usd_vnd"),
+                        source.alias("rate_source"))
+
+
+def attach_known_rate(df: DataFrame, periods: DataFrame, time_col: str = "timestamp",
+                      default_rate: float = DEFAULT_USD_VND_RATE) -> DataFrame:
+    """Give each row the rate of its UTC day that was known at its time, else the default.
+
+    A rate found during the day serves that day's later rows and changes no
+    earlier one, so the result does not depend on when rows are processed.
+    """
+    lookup = kept_table(periods, "rate-periods")
+    at = df[time_col]
+    found = ((F.to_date(at) == lookup["rate_date"]) & (at >= lookup["known_from"])
+             & (lookup["known_until"].isNull() | (at < lookup["known_until"])))
+    return (df.join(lookup, found, "left").drop("rate_date", "known_from", "known_until")
+            .withColumn("usd_vnd", F.coalesce("usd_vnd", F.lit(float(default_rate))))
+            .withColumn("rate_source", F.coalesce("rate_source", F.lit("default"))))

@@ -239,9 +239,9 @@ def _band_start(band: int) -> int:
 
 
 def _with_codes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` with the element codes of both sets, ``first`` and ``second``."""
+    """The pairs ``a``, ``b`` and their other columns with the element codes of both sets, ``first`` and ``second``."""
     return (pairs.join(sets.select(F.col("key").alias("a"), F.col("codes").alias("first")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("codes").alias("second")), "b").select("a", "b", "first", "second"))
+            .join(sets.select(F.col("key").alias("b"), F.col("codes").alias("second")), "b").select(*pairs.columns, "first", "second"))
 
 
 def _codes_of_rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -264,7 +264,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_around(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets ``b`` around the same set ``a`` that may be linked though one of them isn't linked with ``a``.
+    """Pairs of sets ``b`` around the same set ``a`` that may be linked, are in different components, and of which one isn't linked with ``a``.
 
     With D the elements in which a set of n elements differs from ``a``, its
     ``excess`` is (100 + percent) D - (100 - percent) n.  Two sets are linked
@@ -275,27 +275,31 @@ def _pairs_around(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     a partner, and gives only as many of its rarest as must include a common one:
     ``wide`` ones for any partner, ``narrow`` ones for partners not linked with ``a``.
     The first element that two sets share leaves both only so many more to share.
+    Elements that a single component holds cannot be shared by such a pair and are left out.
     """
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, (x, y) in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), _codes_of_rows(batch), strict=True):
+            for a, b, component, (x, y) in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "component")), _codes_of_rows(batch), strict=True):
                 codes = np.setxor1d(x, y).view(np.int32)
                 excess, reach = (100 + percent) * len(codes) - (100 - percent) * len(y), (100 - percent) * len(x)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), v)) for v in (a, b, excess, reach)] + [pa.array(codes)],
-                                                 names=["a", "b", "excess", "reach", "code"])
-
-    found = stored(_with_codes(around, sets).mapInArrow(differences, "a long, b long, excess long, reach long, code int"), "differences")
-    held = found.groupBy("a", "code").agg(F.count("*").alias("held")).where("held > 1")
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), v)) for v in (a, b, component, excess, reach)] + [pa.array(codes)],
+                                                 names=["a", "b", "component", "excess", "reach", "code"])
+
+    several = F.min("component") != F.max("component")
+    mixed = around.groupBy("a").agg(several.alias("several")).where("several").select("a")
+    found = stored(_with_codes(around.join(mixed, "a"), sets)
+                   .mapInArrow(differences, "a long, b long, component long, excess long, reach long, code int"), "differences")
+    held = found.groupBy("a", "code").agg(F.count("*").alias("held"), several.alias("several")).where("several").drop("several")
     step = 2 * (100 + percent)
-    given = (found.join(held, ["a", "code"]).groupBy("a", "b", "excess", "reach").agg(F.sort_array(F.collect_list(F.struct("held", "code"))).alias("codes"))
+    given = (found.join(held, ["a", "code"]).groupBy("a", "b", "component", "excess", "reach").agg(F.sort_array(F.collect_list(F.struct("held", "code"))).alias("codes"))
              .withColumn("wide", F.expr(f"if(excess > reach, size(codes) - ceil((excess - reach) / {step}), -1)"))
              .withColumn("narrow", F.expr(f"size(codes) - ceil((excess + reach + 1) / {step})"))
              .select("*", F.size("codes").alias("n"), F.posexplode("codes.code").alias("at", "code")).where("at <= wide or at <= narrow")
-             .select("a", "b", "code", "excess", (F.col("n") - F.col("at")).alias("left"), F.expr("at <= wide").alias("wide"), F.expr("at <= narrow").alias("narrow")))
+             .select("a", "b", "component", "code", "excess", (F.col("n") - F.col("at")).alias("left"), F.expr("at <= wide").alias("wide"), F.expr("at <= narrow").alias("narrow")))
     given = stored(given, "difference-tokens")
     return (given.where("wide").alias("x").join(given.where("narrow").alias("y"), ["a", "code"])
-            .where(f"x.b <> y.b and {step} * least(x.left, y.left) >= x.excess + y.excess")
+            .where(f"x.component <> y.component and {step} * least(x.left, y.left) >= x.excess + y.excess")
             .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct())
 
 
@@ -338,9 +342,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     spread = labelled(labelled(central, "a", "a_component"), "b", "b_component")
     open_tokens = spread.where("a_component <> b_component").select("token").distinct()
-    around = central.join(open_tokens, "token").select("a", "b").distinct()
-    pairs = labelled(labelled(_pairs_around(around, sets, percent), "a", "a_component"), "b", "b_component")
-    links = links.union(stored(_linked(pairs.where("a_component <> b_component").select("a", "b"), sets, percent), "late-links"))
+    around = stored(labelled(central.join(open_tokens, "token").select("a", "b").distinct(), "b", "component"), "around")
+    links = links.union(stored(_linked(_pairs_around(around, sets, percent), sets, percent), "late-links"))
     component = stored(connected_components(links), "near-components")
 
     keyed = labelled(members, "key", "component")

@@ -19,6 +19,13 @@ def _smallest(links: DataFrame) -> DataFrame:
     return links.join(least, "node")
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node points at one smaller node only, and at none that points further."""
+    ends = F.explode(F.array(F.struct(F.col("node").alias("at"), F.lit(1).alias("out"), F.lit(0).alias("into")),
+                             F.struct(F.col("other").alias("at"), F.lit(0).alias("out"), F.lit(1).alias("into")))).alias("x")
+    return links.select(ends).groupBy("x.at").agg(F.sum("x.out").alias("out"), F.max("x.into").alias("into")).where("out + into > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it is linked with, for every node but those smallest ones.
 
@@ -26,8 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node with itself do not matter.
     """
     now = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), "links")
-    state = None
-    while True:
+    while not _settled(now):
         # larger neighbours move to the smallest neighbour, then smaller ones do
         both = now.union(now.select(F.col("other").alias("node"), F.col("node").alias("other")))
         outward = (_smallest(both).where("other > node")
@@ -36,6 +42,4 @@ def connected_components(links: DataFrame) -> DataFrame:
                   .select(F.explode(F.array(F.struct("other", "least"), F.struct(F.col("node").alias("other"), "least"))).alias("x"))
                   .select(F.col("x.other").alias("node"), F.col("x.least").alias("other")).where("node <> other").distinct())
         now = stored(inward, "links")
-        before, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return now.select("node", F.col("other").alias("component"))
+    return now.select("node", F.col("other").alias("component"))

@@ -337,14 +337,14 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     central = tokens.groupBy("token").agg(F.min_by("key", F.struct("alone", "key")).alias("a"))
     central = stored(tokens.join(central, "token").where("a <> key").select("token", "a", F.col("key").alias("b")), "central-pairs")
-    links = links.union(stored(_linked(central.select("a", "b").distinct(), sets, percent), "central-links"))
-    component = stored(connected_components(links), "near-components")
+    links = stored(_linked(central.select("a", "b").distinct(), sets, percent), "central-links")
+    component = stored(connected_components(links.union(component)), "near-components")
 
     spread = labelled(labelled(central, "a", "a_component"), "b", "b_component")
     open_tokens = spread.where("a_component <> b_component").select("token").distinct()
     around = stored(labelled(central.join(open_tokens, "token").select("a", "b").distinct(), "b", "component"), "around")
-    links = links.union(stored(_linked(_pairs_around(around, sets, percent), sets, percent), "late-links"))
-    component = stored(connected_components(links), "near-components")
+    links = stored(_linked(_pairs_around(around, sets, percent), sets, percent), "late-links")
+    component = stored(connected_components(links.union(component)), "near-components")
 
     keyed = labelled(members, "key", "component")
     smallest = keyed.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

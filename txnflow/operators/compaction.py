@@ -54,33 +54,26 @@ def _layout_of(header: Column) -> Column:
     return expr
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: its header fields, layout and whether it is compacted."""
-    names = lines.select("file_name").distinct()
-    header_text = _clean(F.col("line"))
-    headers = lines.filter(F.col("line_no") == 1).select(
-        "file_name", F.transform(F.split(header_text, ",", -1),
-                                 lambda h: F.regexp_replace(h, r'^"|"$', "")).alias("header"))
-    files = names.join(headers, "file_name", "left").withColumn("layout", _layout_of(F.col("header")))
-    kept = F.col("file_name").rlike(BATCH_NAME) & F.col("layout").isNotNull()
-    return files.select("file_name", "header", F.when(kept, F.col("layout")).alias("layout"),
-                        F.coalesce(kept, F.lit(False)).alias("kept"))
+def compacted_files(lines: DataFrame) -> DataFrame:
+    """One row per compacted file: its layout, field count and where each snapshot field stands in its lines."""
+    header = F.transform(F.split(_clean(F.col("line")), ",", -1), lambda h: F.regexp_replace(h, r'^"|"$', ""))
+    files = (lines.filter((F.col("line_no") == 1) & F.col("file_name").rlike(BATCH_NAME))
+             .select("file_name", header.alias("header")).withColumn("layout", _layout_of(F.col("header"))))
+    places = F.array(*[F.nullif(F.array_position("header", f), F.lit(0)).cast("int") - 1 for f in SNAPSHOT_FIELDS])
+    return files.filter(F.col("layout").isNotNull()).select("file_name", "layout", F.size("header").alias("n_fields"), places.alias("places"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of compacted files with their file's header and a kind.
+    """Every line with its file's layout and a kind.
 
-    ``kind`` is ``data`` or ``malformed``; headers, empty lines and lines of
-    files that are not compacted are left out.  The per-file table (one row
-    per file) is small, so Spark broadcasts it.
+    ``kind`` is ``data`` or ``malformed``, and null for headers, empty lines and
+    lines of files that are not compacted, whose ``layout`` is null too.
     """
-    files = file_layouts(lines).filter("kept").select("file_name", "header", "layout")
-    text = _clean(F.col("line"))
-    data = lines.filter(F.coalesce(F.col("line_no"), F.lit(2)) > 1).select("file_name", "line_no", text.alias("text")) \
-        .filter(F.col("text") != "")
-    joined = data.join(files, "file_name")
-    ok = F.coalesce(field_count(F.col("text")) == F.size("header"), F.lit(False))
-    return joined.withColumn("kind", F.when(ok, F.lit("data")).otherwise(F.lit("malformed")))
+    text = lines.select("file_name", "line_no", _clean(F.col("line")).alias("text"))
+    joined = text.join(compacted_files(lines), "file_name", "left")
+    counts = F.col("layout").isNotNull() & (F.coalesce(F.col("line_no"), F.lit(2)) > 1) & (F.col("text") != "")
+    ok = F.coalesce(field_count(F.col("text")) == F.col("n_fields"), F.lit(False))
+    return joined.withColumn("kind", F.when(counts, F.when(ok, F.lit("data")).otherwise(F.lit("malformed"))))
 
 
 def _fields(text: Column) -> Column:
@@ -97,27 +90,24 @@ def compact_lines(lines: DataFrame) -> DataFrame:
     (null where the layout lacks it).  Repeated rows are kept.
     """
     rows = classify_lines(lines).filter(F.col("kind") == "data")
-    parsed = rows.select("layout", F.col("file_name").alias("source_file"), "line_no", "header",
+    parsed = rows.select("layout", F.col("file_name").alias("source_file"), "line_no", "places",
                          _fields(F.col("text")).alias("_v"))
-    values = F.array(*[F.col(f"_v.f{i}") for i in range(_MAX_FIELDS)])
+    values = parsed.select("layout", "source_file", "line_no", "places",
+                           F.array(*[F.col(f"_v.f{i}") for i in range(_MAX_FIELDS)]).alias("_values"))
 
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("header"), name)
-        v = F.try_element_at(values, F.when(pos > 0, pos.cast("int")))
+    def field(i: int, name: str) -> Column:
+        v = F.get("_values", F.get("places", F.lit(i)))
         return F.when(v == _EMPTY, F.lit("")).otherwise(v).alias(name)
 
-    return parsed.select("layout", "source_file", "line_no", *[field(f) for f in SNAPSHOT_FIELDS])
+    return values.select("layout", "source_file", "line_no", *[field(i, f) for i, f in enumerate(SNAPSHOT_FIELDS)])
 
 
 def batch_inventory(lines: DataFrame) -> DataFrame:
     """Per file: compacted or not, layout, kept and malformed data lines; plus a total row."""
-    files = file_layouts(lines).select("file_name", "layout", "kept")
-    counts = classify_lines(lines).groupBy("file_name").agg(
+    per_file = classify_lines(lines).groupBy("file_name", "layout").agg(
+        F.col("layout").isNotNull().alias("kept"),
         F.count_if(F.col("kind") == "data").alias("data_lines"),
         F.count_if(F.col("kind") == "malformed").alias("malformed_lines"))
-    per_file = files.join(counts, "file_name", "left").select(
-        "file_name", "kept", "layout", F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
-        F.coalesce("malformed_lines", F.lit(0)).alias("malformed_lines"))
     total = per_file.rollup("file_name").agg(
         F.first("kept").alias("kept"), F.first("layout").alias("layout"),
         F.sum("data_lines").alias("data_lines"), F.sum("malformed_lines").alias("malformed_lines"),

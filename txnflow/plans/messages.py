@@ -68,11 +68,12 @@ def suspected_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
     Reports the first copy (earliest time, then partition, then offset), the
     number of copies and the seconds between first and last.  Nothing is
-    removed: equal purchases look the same as retries.
+    removed: equal purchases look the same as retries.  The SHA-256 digest of a
+    value stands for its bytes, so whole messages are not shuffled.
     """
     use_utc(spark)
     msgs = card_messages(spark, folder).filter(F.col("value").isNotNull())
-    groups = (msgs.groupBy("key", "value")
+    groups = (msgs.groupBy("key", F.unhex(F.sha2("value", 256)).alias("_digest"))
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
                    F.max("timestamp").alias("_last"))

@@ -10,6 +10,8 @@ import pytest
 
 from txnflow.layouts import SOURCE_TABLE_COLUMNS
 from txnflow.plans import dashboards, messages, rates, values
+from txnflow.sources.topic import topic_dump_stream
+from txnflow.streaming.curation import read_curated, start_curation
 
 UTC = dt.timezone.utc
 BASE = {"User": "7", "Card": "0", "Year": "2024", "Month": "2", "Day": "5", "Time": "06:21", "Amount": "$10.00",
@@ -56,6 +58,15 @@ def test_curated_messages(spark, folder):
         ("0", "05 06:21", 6, "Thứ 2", 0.0), ("0", None, 6, None, 25000.0)], key=str)
 
 
+def test_stream_with_another_time_zone_and_default_rate(spark, folder, tmp_path):
+    out, checkpoint = str(tmp_path / "curated"), str(tmp_path / "checkpoint")
+    [query] = start_curation(topic_dump_stream(spark, f"{folder}/card_messages.parquet"), lambda: messages.daily_rates(spark, folder),
+                             out, checkpoint, available_now=True, source_tz="Asia/Ho_Chi_Minh", default_rate=20000.0)
+    query.awaitTermination()
+    got = {(r["event_time"] and r["event_time"].strftime("%d %H:%M"), r["Amount"]) for r in read_curated(spark, out).collect()}
+    assert got == {("04 23:21", 260000.0), ("04 23:21", 65000.0), ("04 23:21", 0.0), (None, 20000.0)}
+
+
 def test_rate_of_the_processing_day(spark, folder):
     got = {r["offset"]: (str(r["rate_date"]), r["usd_vnd"], r["rate_source"]) for r in messages.attach_processing_rate(spark, folder).collect()}
     stored, default = ("2024-02-05", 26000.0, "stored"), ("2024-02-06", 25000.0, "default")

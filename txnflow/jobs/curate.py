@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame
 
 from txnflow.jobs.common import session
+from txnflow.layouts import DEFAULT_USD_VND_RATE
 from txnflow.operators.rates import resolve_daily_rates
 from txnflow.sources.topic import kafka_stream, topic_dump_stream
 from txnflow.streaming.curation import await_any, start_curation
@@ -23,6 +24,8 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("checkpoint")
     ap.add_argument("--rate-store", required=True, help="Parquet table of stored daily rates")
     ap.add_argument("--rate-responses", required=True, help="Parquet table of fetched rate payloads")
+    ap.add_argument("--source-tz", default="UTC", help="time zone of the messages' date parts")
+    ap.add_argument("--default-rate", type=float, default=DEFAULT_USD_VND_RATE, help="rate of days without a stored or fetched one")
     ap.add_argument("--servers")
     ap.add_argument("--topic", default="credit-card-transactions")
     ap.add_argument("--dump", help="topic dump folder instead of Kafka")
@@ -33,11 +36,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = session("curate-card-stream")
 
     def rates() -> DataFrame:
-        return resolve_daily_rates(spark.read.parquet(args.rate_store), spark.read.parquet(args.rate_responses))
+        return resolve_daily_rates(spark.read.parquet(args.rate_store), spark.read.parquet(args.rate_responses), default_rate=args.default_rate)
 
     messages = topic_dump_stream(spark, args.dump) if args.dump else kafka_stream(spark, args.servers, args.topic)
     queries = start_curation(messages, rates, args.output_path, args.checkpoint, args.trigger,
-                             available_now=args.once, console=args.console)
+                             available_now=args.once, console=args.console, source_tz=args.source_tz, default_rate=args.default_rate)
     await_any(spark, queries)
 
 

@@ -12,7 +12,7 @@ share a ``doc_id`` should hold the same text.
    strings.  Segments that are equal as a whole are settled by their hashes.
 2. The remaining segments, found where repeated passages begin and end, go to
    shards by anchor.  A shard sorts all its suffixes: the order by the first
-   ``2h`` bytes is induced from the order by the first ``h``, and suffixes that
+   ``2h`` bytes follows from the order by the first ``h``, and suffixes that
    share a rank have a common prefix of that length.  The tuples of two ranks
    go through a queue of sorted runs on disk, so a shard can be much larger than
    memory.  A suffix with a rank of its own is settled and leaves the sort; those

@@ -3,8 +3,8 @@
 Every paragraph gives points for its length and its commas to the elements
 around it, fewer the further they are, and an element's points shrink with the
 share of its text that lies in links.  The best element is kept together with
-siblings that score well, or the whole ``article`` or ``main`` element around
-it.  Menus, page headers and footers, sidebars, notices, adverts, forms and
+siblings that are not mostly links, or the whole ``article`` or ``main`` element
+around it with siblings that score well.  Menus, page headers and footers, sidebars, notices, adverts, forms and
 reader comments are left out wherever they stand, told by their tag, role,
 class or id.
 
@@ -197,7 +197,7 @@ def main_text(html: str | None) -> str:
     if best.parent is not None:
         enough = max(10.0, 0.2 * best.points)
         kept = [x for x in best.parent.children if x is best or isinstance(x, Element) and not x.skipped and (
-            x.points >= enough or x.tag == "p" and whole is None and x.linked * 4 < x.length)]
+            x.points >= enough or whole is None and x.linked * 2 < x.length)]
     return " ".join(block for x in kept for block in _blocks(x))
 
 

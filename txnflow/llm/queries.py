@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.llm.bpe_codec import encode_and_decode
+from txnflow.llm.fill_in_middle import output_pieces, restored_pieces, with_digest
 from txnflow.llm.fuzzy_passages import shared_passages
 from txnflow.llm.jaccard_join import near_duplicate_groups
 from txnflow.llm.line_dedup import drop_shared_lines
+from txnflow.llm.packing import pack_documents
 from txnflow.llm.page_text import extract_main_text
 from txnflow.llm.personal_data import KINDS, find_personal_data, kind_count, spans_text
+from txnflow.llm.phrase_mining import mine_phrases
 from txnflow.llm.quality_cascade import quality_report
 from txnflow.llm.source_mixing import plan_mix, word_sizes
 from txnflow.llm.suffix_dedup import drop_repeated_bytes
@@ -85,3 +88,26 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Form, cuts and digests of every document's fill-in-the-middle text and of the text restored from it."""
+    output = with_digest(output_pieces(read_table(spark, folder, "documents")), "output_sha256")
+    restored = with_digest(restored_pieces(output), "restored_sha256")
+    columns = ["doc_id", "n", "form", "prefix_chars", "middle_chars"]
+    # each digest stands on the last piece of its order
+    return (restored.where("output_sha256 is not null or restored_sha256 is not null").groupBy("row", *columns)
+            .agg(F.max("output_sha256").alias("output_sha256"), F.max("restored_sha256").alias("restored_sha256")).drop("row"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 2048 tokens, with a checksum of its ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         F.col("doc_tokens"), "sequence_id", "offset")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return mine_phrases(read_table(spark, folder, "documents"))

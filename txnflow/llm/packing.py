@@ -17,7 +17,10 @@ their own; a null source is a source like any other.  Other columns are ignored.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -37,45 +40,94 @@ BLOCK_ROUNDS = 1024
 # Different words whose ids a worker keeps.
 REMEMBERED_WORDS = 500_000
 
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_PUNCTUATION = np.zeros(256, dtype=bool)
+_PUNCTUATION[[*b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"]] = True  # all but ' and |, which begin contractions or stand in special tokens
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 
 class WordTokens:
     """Token ids of whole texts from the ids of their words.
 
-    The vocabulary's tokens end at white space, so a word has the same ids wherever
-    it stands, and each different word is given to the tokenizer once.
+    The vocabulary's tokens end at white space, and where punctuation follows a
+    letter, so a word has the same ids wherever it stands.  Each different word is
+    given to the tokenizer once.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.end = np.array([end_id], dtype="<u4").tobytes()
-        self.ids: dict[bytes, bytes] = {}
-        left, right = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("Ab,\n", " 1é"))
-        if self.tokenizer.encode("Ab,\n 1é", add_special_tokens=False).ids != left + right:
-            raise ValueError("the tokenizer must drop white space, so that words can be encoded on their own")
+        self.known: dict[bytes, int] = {}
+        self.forget()
+        self.end_id = end_id
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        whole, parts = ([i for x in texts for i in self.tokenizer.encode(x, add_special_tokens=False).ids] for texts in (["Ab,\n 1é."], ["Ab", ",\n", " 1é."]))
+        if whole != parts or not suffix:
+            raise ValueError("the tokenizer must mark ends of words, drop white space and keep punctuation apart, so that words can be encoded on their own")
+
+    def forget(self) -> None:
+        """Begin with no known words."""
+        self.known.clear()
+        self.ids, self.sizes = np.zeros(0, dtype="<u4"), np.zeros(0, dtype=np.int32)
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(sizes)), strict=True))
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes.astype(np.int32)])
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """Where each word stands among the known ones; new ones are encoded."""
+        new = [word for word in words if word not in self.known]
+        texts = [word.decode() for word in new]
+        plain = [_LETTERS.fullmatch(text) is not None for text in texts]
+        letters, others = list(compress(new, plain)), [word for word, is_plain in zip(new, plain, strict=True) if not is_plain]
+        if letters:  # in one text; each ends with the only id that marks an end
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(compress(texts, plain))], add_special_tokens=False)[0].ids, dtype="<u4")
+            self._remember(letters, ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
+        if others:
+            found = [x.ids for x in self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)]
+            self._remember(others, np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int32, len(found)))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's ids as unsigned 32-bit little-endian numbers, with the end id, and how many they are."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.forget()
         batch = TextBatch(texts)
-        starts, _, text_of = batch.words
-        # a word is read up to the next one: the white space behind it adds no ids
-        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(batch.data)).astype(np.int64)), pa.py_buffer(batch.data)])
-        coded = words.dictionary_encode()
-        different = coded.dictionary.to_pylist()
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids.clear()
-        new = [word for word in different if word not in self.ids]
-        for word, found in zip(new, self.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
-        packed = [*[self.ids[word] for word in different], self.end]
-        sizes = np.array([len(x) // 4 for x in packed], dtype=np.int64)
-        places = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-        chosen = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.searchsorted(text_of, np.arange(batch.rows), side="right"), len(different))
-        lengths = sizes[chosen]
-        ends = np.cumsum(lengths)
-        ids = np.frombuffer(b"".join(packed), dtype="<u4")[np.repeat(places[chosen] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.concatenate([[0], ends[chosen == len(different)]])
-        whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.rows, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
-        return whole.cast(pa.binary()), np.diff(bounds)
+        data, white = batch.data, batch.white
+        begins = np.zeros(len(data), dtype=bool)
+        begins[1:] = _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
+        begins[batch.words[0]] = True
+        text_of = np.searchsorted(batch.offsets, np.flatnonzero(begins), side="right") - 1
+        dense = data[~white]
+        bounds = np.append(np.flatnonzero(begins[~white]), len(dense)).astype(np.int64)
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(text_of), [None, pa.py_buffer(bounds), pa.py_buffer(dense)]).dictionary_encode()
+        numbers = self.numbers(words.dictionary.to_pylist())[words.indices.to_numpy(zero_copy_only=False)]
+        # the end id is one more word behind each text
+        ids, sizes = np.append(self.ids, np.uint32(self.end_id)), np.append(self.sizes, np.int32(1))
+        numbers = np.insert(numbers, np.searchsorted(text_of, np.arange(batch.rows), side="right"), len(sizes) - 1)
+        places, lengths = np.cumsum(sizes, dtype=np.int64) - sizes, sizes[numbers]
+        ends = np.cumsum(lengths, dtype=np.int64)
+        step = np.ones(int(ends[-1]) if len(ends) else 0, dtype=np.int64)  # from one id's place to the next one's
+        filled = np.flatnonzero(lengths)
+        first, at = places[numbers[filled]], (ends - lengths)[filled]
+        step[at] = first - np.concatenate([[0], first[:-1] + lengths[filled][:-1] - 1])
+        chosen = ids[np.cumsum(step)]
+        until = np.concatenate([[0], ends[numbers == len(sizes) - 1]])
+        whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.rows, [None, pa.py_buffer(until * 4), pa.py_buffer(chosen)])
+        return whole.cast(pa.binary()), np.diff(until)
+
+
+_loaded: dict[tuple[str, int], WordTokens] = {}
+
+
+def word_tokens(tokenizer_file: str, end_id: int) -> WordTokens:
+    """The worker's tokens of a vocabulary, kept for all its tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
+    if (tokenizer_file, end_id) not in _loaded:
+        _loaded[tokenizer_file, end_id] = WordTokens(tokenizer_file, end_id)
+    return _loaded[tokenizer_file, end_id]
 
 
 def document_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame:
@@ -86,9 +138,8 @@ def document_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> Da
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = None
+        tokens = word_tokens(tokenizer_file, end_id)
         for batch in batches:
-            tokens = tokens or WordTokens(tokenizer_file, end_id)
             for part in slices(batch, "text"):
                 ids, n = tokens.encode(part.column("text"))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), ids, pa.array(n)], names=["doc_id", "source", "ids", "n"])

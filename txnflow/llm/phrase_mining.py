@@ -6,11 +6,11 @@ nulls where its piece ends.  Only these longest windows are counted; a ROLLUP ov
 their word columns then sums the counts of ever shorter prefixes, which are the
 counts of all phrases, without a separate pass for each phrase length.
 
-A phrase can only be frequent when each of its word pairs is.  So words and pairs
-are counted first, as hashes, and the frequent ones set bits of a filter of fixed
-size.  A window ends early at a pair outside the filter.  A pair that gets in by
-chance only leaves a window longer, so the filter changes the amount of work and no
-count.
+A phrase can only be frequent when all shorter ones in it are.  So words and pairs
+are counted first, as hashes, then triples of frequent pairs, and the frequent ones set
+bits of a filter of fixed size.  A window ends early where its next pair or triple is
+not in the filter.  One that gets in by chance only leaves a window longer, so the
+filter changes the amount of work and no count.
 
 Texts and languages may be null: a null text has no words, a null language counts as
 ``und``.  Repeated rows count each time.  Other columns are ignored.
@@ -18,10 +18,11 @@ Texts and languages may be null: a null text has no words, a null language count
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,11 +64,30 @@ def _language_codes(langs: list[str]) -> np.ndarray:
     return batch.hashes(batch.offsets[:-1], batch.offsets[1:])
 
 
-def _hashed(texts: pa.Array, langs: list[str]) -> tuple[PhraseBatch, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of a batch, their hashes, and the hashes and first words of all pairs, each within its language."""
-    batch = PhraseBatch(texts)
-    words = mix(batch.word_hashes(lower=True) ^ _language_codes(langs)[batch.words[2]])
-    return batch, words, *windows(words, batch.pieces(), 2)
+class HashedWords:
+    """The words of a batch with 64-bit hashes of all runs of words, each within its language."""
+
+    def __init__(self, texts: pa.Array, langs: list[str]):
+        self.batch = PhraseBatch(texts)
+        self.languages = _language_codes(langs)[self.batch.words[2]]
+        self.words = mix(self.batch.word_hashes(lower=True) ^ self.languages)
+        self.pieces = self.batch.pieces()
+
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and first word of every run of ``size`` words within a piece."""
+        return windows(self.words, self.pieces, size)
+
+    def known_runs(self, size: int, bits: np.ndarray) -> np.ndarray:
+        """For every word, and ``LONGEST`` places beyond the last, whether the run that begins there is in the filter."""
+        hashes, first = self.runs(size)
+        out = np.zeros(len(self.words) + LONGEST, dtype=bool)
+        out[first[_in_filter(hashes, bits)]] = True
+        return out
+
+
+def _in_filter(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    at = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _counted(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +100,8 @@ def _counted(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.n
     return ordered[first], np.add.reduceat(counts[order], first) if len(values) else counts
 
 
-def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_hashes(batches: Iterator[pa.RecordBatch], hashes_of: Callable[[HashedWords], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of the hashes that ``hashes_of`` takes from each batch, added up within the task as far as they fit."""
     held, counts, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
@@ -88,8 +109,7 @@ def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
     for batch in batches:
         for part in slices(batch, "text"):
-            _, words, pairs, _ = _hashed(part.column("text"), part.column("lang").to_pylist())
-            waiting.append(_counted(np.concatenate([words, pairs])))
+            waiting.append(_counted(hashes_of(HashedWords(part.column("text"), part.column("lang").to_pylist()))))
             if sum(len(h) for h, _ in waiting) > HELD_COUNTS:
                 (held, counts), waiting = merged(), []
                 if len(held) > HELD_COUNTS:
@@ -99,11 +119,11 @@ def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     yield pa.RecordBatch.from_arrays([pa.array(held.view(np.int64)), pa.array(counts)], names=["hash", "n"])
 
 
-def frequent_filter(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bits of all words and word pairs that occur ``min_count`` times or more; its size is fixed."""
+def _frequent_bits(texts: DataFrame, hashes_of: Callable[[HashedWords], np.ndarray], min_count: int) -> np.ndarray:
+    """Bits of all hashes that occur ``min_count`` times or more; their size is fixed."""
     bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1  # Spark's bitmaps number their bits from 1
-    rows = (texts.mapInArrow(_count_words_and_pairs, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= min_count)
+    rows = (texts.mapInArrow(lambda batches: _count_hashes(batches, hashes_of), "hash long, n long")
+            .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
             .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())  # at most 2 ** FILTER_BITS bits in all
     bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
@@ -113,55 +133,57 @@ def frequent_filter(texts: DataFrame, min_count: int) -> np.ndarray:
     return bits
 
 
+def frequent_filter(texts: DataFrame, min_count: int) -> Broadcast:
+    """A filter that holds all words, pairs and triples that occur ``min_count`` times or more."""
+    context = texts.sparkSession.sparkContext
+    pairs = context.broadcast(_frequent_bits(texts, lambda found: np.concatenate([found.words, found.runs(2)[0]]), min_count))
+
+    def triples(found: HashedWords) -> np.ndarray:
+        hashes, first = found.runs(3)
+        known = found.known_runs(2, pairs.value)
+        return hashes[known[first] & known[first + 1]]
+
+    return context.broadcast(pairs.value | _frequent_bits(texts, triples, min_count))
+
+
 def padded_windows(texts: DataFrame, min_count: int) -> DataFrame:
     """Counts of the longest windows: ``lang``, the word columns and ``n``; words outside the filter are null."""
-    bits = texts.sparkSession.sparkContext.broadcast(frequent_filter(texts, min_count))
-
-    def known(hashes: np.ndarray) -> np.ndarray:
-        at = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-        return (bits.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+    bits = frequent_filter(texts, min_count)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 langs = part.column("lang").to_pylist()
-                found, words, pairs, first = _hashed(part.column("text"), langs)
-                yield _windows_of(found, langs, words, known(words), first[known(pairs)])
+                yield _windows_of(HashedWords(part.column("text"), langs), langs, bits.value)
 
     schema = ", ".join(["lang string", *[f"{w} string" for w in WORDS], "n long"])
     return texts.mapInArrow(run, schema)
 
 
-def _windows_of(found: PhraseBatch, langs: list[str], words: np.ndarray, kept: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
+def _windows_of(found: HashedWords, langs: list[str], bits: np.ndarray) -> pa.RecordBatch:
     """The distinct windows of a batch with their counts."""
-    starts, ends, texts = found.words
-    joined = np.zeros(len(words) + LONGEST, dtype=bool)  # whether a word and the next one are a frequent pair
-    joined[pairs] = True
-    length, going = kept.astype(np.int64), kept.copy()
-    for i in range(LONGEST - 1):
-        going = going & joined[i:i + len(words)]
-        length += going
-    key = np.where(kept, words, _language_codes(langs)[texts])  # all other words of a language share one empty window
-    rolled = np.append(words, np.zeros(LONGEST, np.uint64))
+    (starts, ends, texts), words, n = found.batch.words, found.words, len(found.words)
+    going = _in_filter(words, bits)
+    pairs, triples = found.known_runs(2, bits), found.known_runs(3, bits)
+    # all words that aren't frequent share one empty window in their language
+    key, length = np.where(going, words, found.languages), going.astype(np.int64)
+    following = np.append(words, np.zeros(LONGEST, np.uint64))
     for i in range(1, LONGEST):
-        key = np.where(length > i, mix(key) + rolled[i:i + len(words)], key)  # differs with the order of the words
+        going = going & (pairs[:n] if i == 1 else triples[i - 2:n + i - 2])
+        length += going
+        key = np.where(going, mix(key) + following[i:n + i], key)  # differs with the order of the words
     order = np.argsort(key, kind="stable")
     ordered = key[order]
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(words) else np.zeros(0, np.int64)
-    counts, first = np.diff(np.append(first, len(words))), order[first]
-    lowered = found.data.tobytes().lower()  # ASCII letters only
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if n else np.zeros(0, np.int64)
+    counts, first = np.diff(np.append(first, n)), order[first]
+    lowered = found.batch.data.tobytes().lower()  # ASCII letters only
     columns, text_of = [], {}
     for i in range(LONGEST):
-        at = first + i
         column = []
-        for word, inside in zip(at.tolist(), (length[first] > i).tolist(), strict=True):
-            if not inside:
-                column.append(None)
-                continue
-            text = text_of.get(word)
-            if text is None:
-                text = text_of[word] = lowered[starts[word]:ends[word]].decode()
-            column.append(text)
+        for word, code, inside in zip((first + i).tolist(), following[first + i].tolist(), (length[first] > i).tolist(), strict=True):
+            if inside and code not in text_of:
+                text_of[code] = lowered[starts[word]:ends[word]].decode()
+            column.append(text_of[code] if inside else None)
         columns.append(pa.array(column, pa.string()))
     languages = pa.array([langs[t] for t in texts[first].tolist()], pa.string())
     return pa.RecordBatch.from_arrays([languages, *columns, pa.array(counts)], names=["lang", *WORDS, "n"])

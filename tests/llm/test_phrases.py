@@ -35,7 +35,7 @@ def _plain(rows, min_count, per_language=2000):
 
 def _random_texts(n):
     rng = random.Random(5)
-    words = ["new", "York", "city", "é", "zebra", "the", "of", "a", "<b>", "x" * 300, "\xa0"]
+    words = ["new", "York", "city", "é", "zebra", "the", "of", "a", "<b>", "x" * 300, "\xa0", "en", "de"]
     return ["".join(rng.choice(words) + rng.choice([" ", " ", "\t", "  ", ", ", "\n", ". "]) for _ in range(rng.randint(0, 60))) for _ in range(n)]
 
 

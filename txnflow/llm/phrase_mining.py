@@ -35,7 +35,9 @@ WORDS = [f"w{i + 1}" for i in range(LONGEST)]
 # The filter of frequent words and pairs has 2 ** FILTER_BITS bits (8 MB).
 FILTER_BITS = 26
 # Distinct hashes or windows that a task collects before it hands their counts on.
-HELD_COUNTS = 2_000_000
+HELD_COUNTS = 1_000_000
+# Text bytes whose words a task holds at once.
+HELD_BYTES = 1 << 20
 # Parts in which each language's candidates are ranked before the final ranking.
 RANK_PARTS = 64
 
@@ -70,7 +72,7 @@ class HashedWords:
     def __init__(self, texts: pa.Array, langs: list[str]):
         self.batch = PhraseBatch(texts)
         self.languages = _language_codes(langs)[self.batch.words[2]]
-        self.words = mix(self.batch.word_hashes(lower=True) ^ self.languages)
+        self.words = mix(self.batch.word_hashes(lower=True) + mix(self.languages))
         self.pieces = self.batch.pieces()
 
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +110,7 @@ def _count_hashes(batches: Iterator[pa.RecordBatch], hashes_of: Callable[[Hashed
         return _counted(np.concatenate([held, *[h for h, _ in waiting]]), np.concatenate([counts, *[n for _, n in waiting]]))
 
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", HELD_BYTES):
             waiting.append(_counted(hashes_of(HashedWords(part.column("text"), part.column("lang").to_pylist()))))
             if sum(len(h) for h, _ in waiting) > HELD_COUNTS:
                 (held, counts), waiting = merged(), []
@@ -152,7 +154,7 @@ def padded_windows(texts: DataFrame, min_count: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", HELD_BYTES):
                 langs = part.column("lang").to_pylist()
                 yield _windows_of(HashedWords(part.column("text"), langs), langs, bits.value)
 

@@ -35,9 +35,9 @@ WORDS = [f"w{i + 1}" for i in range(LONGEST)]
 # The filter of frequent words and pairs has 2 ** FILTER_BITS bits (8 MB).
 FILTER_BITS = 26
 # Distinct hashes or windows that a task collects before it hands their counts on.
-HELD_COUNTS = 1_000_000
+HELD_COUNTS = 500_000
 # Text bytes whose words a task holds at once.
-HELD_BYTES = 1 << 20
+HELD_BYTES = 1 << 19
 # Parts in which each language's candidates are ranked before the final ranking.
 RANK_PARTS = 64
 

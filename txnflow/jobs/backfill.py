@@ -11,10 +11,9 @@ import datetime as dt
 from txnflow.jobs.common import session
 from txnflow.layouts import DEFAULT_USD_VND_RATE, RAW_FIELDS
 from txnflow.operators.curate import curate_history
-from txnflow.operators.messages import require_fields
 from txnflow.operators.rates import resolve_daily_rates
 from txnflow.sinks.files import write_batch_csv
-from txnflow.sources.batch_folder import RAW_CSV_OPTIONS
+from txnflow.sources.batch_folder import read_card_file
 
 
 def main(argv: list[str] | None = None) -> str:
@@ -27,12 +26,11 @@ def main(argv: list[str] | None = None) -> str:
     ap.add_argument("--default-rate", type=float, default=DEFAULT_USD_VND_RATE)
     args = ap.parse_args(argv)
     spark = session("backfill-curated-history")
-    raw = spark.read.options(**RAW_CSV_OPTIONS).csv(args.csv_path)
-    require_fields(raw, RAW_FIELDS)
+    raw = read_card_file(spark, args.csv_path, RAW_FIELDS)
     rates = resolve_daily_rates(spark.read.parquet(args.rate_store), spark.read.parquet(args.rate_responses),
                                 default_rate=args.default_rate)
     name = "batch_backfill_" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
-    path = write_batch_csv(curate_history(raw.fillna(""), rates, args.source_tz, args.default_rate), args.batch_folder, name)
+    path = write_batch_csv(curate_history(raw, rates, args.source_tz, args.default_rate), args.batch_folder, name)
     print(path)
     return path
 

@@ -12,9 +12,8 @@ import datetime as dt
 
 from txnflow.jobs.common import session
 from txnflow.layouts import RAW_FIELDS
-from txnflow.operators.messages import require_fields
 from txnflow.sinks.files import write_batch_csv
-from txnflow.sources.batch_folder import RAW_CSV_OPTIONS
+from txnflow.sources.batch_folder import read_card_file
 
 
 def main(argv: list[str] | None = None) -> str:
@@ -23,10 +22,9 @@ def main(argv: list[str] | None = None) -> str:
     ap.add_argument("batch_folder")
     args = ap.parse_args(argv)
     spark = session("land-raw-csv")
-    raw = spark.read.options(**RAW_CSV_OPTIONS).csv(args.csv_path)
-    require_fields(raw, RAW_FIELDS)
-    name = "batch_manual_" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-    path = write_batch_csv(raw.select(*[f"`{f}`" for f in RAW_FIELDS]).fillna(""), args.batch_folder, name)
+    raw = read_card_file(spark, args.csv_path, RAW_FIELDS)
+    name = "batch_manual_" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
+    path = write_batch_csv(raw, args.batch_folder, name)
     print(path)
     return path
 

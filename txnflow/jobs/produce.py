@@ -14,9 +14,10 @@ import time
 from pyspark.sql import functions as F
 
 from txnflow.jobs.common import session
+from txnflow.layouts import RAW_FIELDS
 from txnflow.operators.messages import encode_messages
 from txnflow.sinks.topic import producer_options, write_topic
-from txnflow.sources.batch_folder import RAW_CSV_OPTIONS
+from txnflow.sources.batch_folder import read_card_file
 
 
 def main(argv: list[str] | None = None) -> dict:
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> dict:
     ap.add_argument("--retries", type=int, default=3)
     args = ap.parse_args(argv)
     spark = session("produce-card-messages")
-    raw = spark.read.options(**RAW_CSV_OPTIONS).csv(args.csv_path).fillna("")
+    raw = read_card_file(spark, args.csv_path, RAW_FIELDS)
     messages = encode_messages(raw).select(F.col("message_key").alias("key"), F.col("message_value").alias("value"))
     total = messages.count()
     start = time.perf_counter()

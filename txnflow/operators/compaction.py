@@ -5,18 +5,18 @@ Input is one row per file line (file_name, line_no, line), as
 it.  A file is compacted when its name matches ``batch_*.csv`` and its
 header names one of the stored layouts in any column order.  Data lines are
 bound to columns by the file's own header, so files with reordered columns
-union correctly by name; each row is tagged with its layout, and lines whose
-field count differs from the header (cut-off lines, junk, short rows) are
-dropped as malformed and counted.
+union correctly by name; each row is tagged with its layout.  A quoted field may
+hold line breaks, so a record can take several lines.  Records whose field count
+differs from the header (cut-off lines, junk, short rows) are dropped as malformed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txnflow.layouts import CURATED_FIELDS, LAYOUTS, LEGACY_FIELDS, RAW_FIELDS
+from txnflow.operators.records import BACKSLASH, fields, in_blocks, records
 
 # Every column any layout has, in a stable order: curated, then raw, then legacy.
 SNAPSHOT_FIELDS = list(dict.fromkeys(CURATED_FIELDS + RAW_FIELDS + LEGACY_FIELDS))
@@ -28,8 +28,6 @@ BATCH_NAME = r"^batch_[^/]*\.csv(/[^/]+)?$"
 # Marks a quoted empty field while parsing, so "" stays distinct from null.
 _EMPTY = "\u0002"
 _QUOTED = r'"(?:[^"\\]++|\\.|"")*+"'
-_MAX_FIELDS = max(len(f) for f in LAYOUTS.values())
-_LINE_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(_MAX_FIELDS)])
 CSV_OPTIONS = {"escape": "\\", "emptyValue": _EMPTY, "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
@@ -76,30 +74,30 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return joined.withColumn("kind", F.when(counts, F.when(ok, F.lit("data")).otherwise(F.lit("malformed"))))
 
 
-def _fields(text: Column) -> Column:
-    """The parsed fields of a line, whose quotes may be escaped by a backslash or by doubling."""
-    doubled = text.rlike(r'[^,"]""|,"""|^"""') & ~text.contains('\\"')
-    schema = _LINE_SCHEMA.simpleString()
-    return F.when(doubled, F.from_csv(text, schema, {**CSV_OPTIONS, "escape": '"'})).otherwise(F.from_csv(text, schema, CSV_OPTIONS))
+def bound_rows(lines: DataFrame, files: DataFrame, wanted: list[str], inside: str = BACKSLASH) -> DataFrame:
+    """Data records with the fields ``wanted`` as text columns, each bound by its own file's header.
+
+    ``files`` has ``file_name``, ``n_fields`` and ``places``, where each wanted field stands in
+    the file's records (null where it has none).  Records with more or fewer fields
+    and empty lines are left out.  Other columns of ``files`` are kept.
+    """
+    blocks = lines if "block" in lines.columns else in_blocks(lines)
+    found = records(blocks.join(files.select("file_name"), "file_name", "left_semi"), inside)
+    data = found.where((F.coalesce("line_no", F.lit(2)) > 1) & (F.col("record") != ""))
+    rows = data.select("file_name", "line_no", fields(F.col("record"), inside).alias("_values")).join(files, "file_name")
+    keep = [c for c in files.columns if c not in ("file_name", "n_fields", "places")]
+    return rows.where(F.size("_values") == F.col("n_fields")).select(
+        "file_name", "line_no", *keep, *[F.get("_values", F.get("places", F.lit(i))).alias(f) for i, f in enumerate(wanted)])
 
 
 def compact_lines(lines: DataFrame) -> DataFrame:
-    """All well-formed batch rows, bound by name and tagged with their layout.
+    """All well-formed batch records, bound by name and tagged with their layout.
 
-    Columns: layout, source_file, line_no, then every snapshot field as text
-    (null where the layout lacks it).  Repeated rows are kept.
+    Columns: layout, source_file, line_no (of the record's first line), then every snapshot
+    field as text (null where the layout lacks it).  Repeated rows are kept.
     """
-    rows = classify_lines(lines).filter(F.col("kind") == "data")
-    parsed = rows.select("layout", F.col("file_name").alias("source_file"), "line_no", "places",
-                         _fields(F.col("text")).alias("_v"))
-    values = parsed.select("layout", "source_file", "line_no", "places",
-                           F.array(*[F.col(f"_v.f{i}") for i in range(_MAX_FIELDS)]).alias("_values"))
-
-    def field(i: int, name: str) -> Column:
-        v = F.get("_values", F.get("places", F.lit(i)))
-        return F.when(v == _EMPTY, F.lit("")).otherwise(v).alias(name)
-
-    return values.select("layout", "source_file", "line_no", *[field(i, f) for i, f in enumerate(SNAPSHOT_FIELDS)])
+    rows = bound_rows(lines, compacted_files(lines), SNAPSHOT_FIELDS)
+    return rows.select("layout", F.col("file_name").alias("source_file"), "line_no", *[f"`{f}`" for f in SNAPSHOT_FIELDS])
 
 
 def batch_inventory(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
-"""The scheduled cycle: compact the batch folder, then export new report rows.
+"""The scheduled cycle: compact new batch files, then export new report rows.
 
-Compacts every ``batch_*.csv`` into a new snapshot version, reads the newest
-complete one, sends report rows newer than the stored mark to ``--url`` in
-requests of 100 rows, writes one receipt per request and advances the mark
-only when every request succeeded.  Without ``--url`` it is a dry run, which
-leaves the mark as it is.
+Adds every ``batch_*.csv`` that no earlier cycle held to the snapshot, sends report rows
+newer than the stored mark to ``--url`` in requests of 100 rows, writes one receipt per
+request and advances the mark only when every request succeeded.  Without ``--url`` it
+is a dry run, which leaves the mark as it is.
 """
 
 from __future__ import annotations
@@ -12,11 +11,10 @@ from __future__ import annotations
 import argparse
 
 from txnflow.jobs.common import session
-from txnflow.operators.compaction import compact_lines
-from txnflow.operators.export import AcceptAllTransport, HttpTransport, export_since_mark
+from txnflow.operators.export import AcceptAllTransport, HttpTransport, export_since_mark, read_mark, rows_since_mark
 from txnflow.operators.report import report_rows
-from txnflow.sinks.files import write_snapshot
-from txnflow.sources.batch_folder import read_lines, read_snapshot
+from txnflow.sinks.snapshots import compact_new_files, snapshot_rows
+from txnflow.sources.batch_folder import list_batches, read_lines
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -30,9 +28,9 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--size", type=int, default=100)
     args = ap.parse_args(argv)
     spark = session("export-report-rows")
-    rows = compact_lines(read_lines(spark, args.batch_folder))
-    version = write_snapshot(rows, args.snapshot_root)
-    report = report_rows(read_snapshot(spark, args.snapshot_root, version), full=not args.basic, layout_col="layout")
+    compact_new_files(list_batches(spark, args.batch_folder), lambda paths: read_lines(spark, paths), args.snapshot_root)
+    newer = rows_since_mark(snapshot_rows(spark, args.snapshot_root), read_mark(spark, args.state_root), "resolved_time")
+    report = report_rows(newer, full=not args.basic, layout_col="layout")
     transport = HttpTransport(args.url) if args.url else AcceptAllTransport()
     export_since_mark(report, args.state_root, args.receipts_root, transport, size=args.size,
                       store_mark=bool(args.url)).show(truncate=False)

@@ -1,23 +1,26 @@
-"""Write curated Parquet rows not yet consumed to batch CSV files, then stop."""
+"""Write curated Parquet files that no earlier run took as one CSV batch."""
 
 from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import functions as F
+
 from txnflow.jobs.common import session
-from txnflow.streaming.curation import read_curated
-from txnflow.streaming.merge import start_merge
+from txnflow.sinks.merges import merge_new_files
+from txnflow.sources.listing import list_files
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None) -> str | None:
     ap = argparse.ArgumentParser(description=__doc__)
     ap.add_argument("parquet_path")
-    ap.add_argument("batch_folder")
-    ap.add_argument("checkpoint")
+    ap.add_argument("batch_folder", help="also keeps the record of the files that were taken")
     args = ap.parse_args(argv)
     spark = session("merge-curated-to-csv")
-    schema = read_curated(spark, args.parquet_path).schema
-    start_merge(spark, args.parquet_path, schema, args.batch_folder, args.checkpoint).awaitTermination()
+    files = list_files(spark, args.parquet_path, "*.parquet").select(F.col("path").alias("file_name"))
+    batch = merge_new_files(files, lambda paths: spark.read.parquet(*paths), args.batch_folder)
+    print(batch or "no new rows")
+    return batch
 
 
 if __name__ == "__main__":

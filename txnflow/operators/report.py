@@ -104,6 +104,12 @@ def _layout_values(cols: set[str], et_is_ts: bool) -> dict[str, Column]:
     }
 
 
+def event_time_by_layout(layout_col: str) -> Column:
+    """The resolved event time of rows that hold all layouts' columns as text, by each row's layout."""
+    times = [F.when(F.col(layout_col) == name, event_time_rule(set(fields))) for name, fields in LAYOUTS.items()]
+    return F.coalesce(*times)
+
+
 def _resolved(df: DataFrame, layout_col: str | None) -> DataFrame:
     """Resolve aliases and event time, per row layout when mixed."""
     et_is_ts = "event_time" in df.columns and isinstance(df.schema["event_time"].dataType, T.TimestampType)

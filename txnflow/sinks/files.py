@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from txnflow.sinks.tables import attempt_path, commit_version, next_version
 
 CSV_WRITE_OPTIONS = {"header": "true", "escape": "\\", "ignoreLeadingWhiteSpace": "false",
-                     "ignoreTrailingWhiteSpace": "false"}
+                     "ignoreTrailingWhiteSpace": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def write_snapshot(rows: DataFrame, root: str, num_files: int | None = None) -> int:

@@ -8,12 +8,24 @@ row order within the split, so no file has to be read by one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.operators.compaction import CSV_OPTIONS, SNAPSHOT_FIELDS, _EMPTY, bound_rows
 from txnflow.operators.records import DOUBLED, fields
 from txnflow.sinks.tables import latest_version, version_path
+from txnflow.sources.listing import list_files
+
+
+def _batch_name(path: Column) -> Column:
+    """A file's name, behind that of the batch folder it lies in, if it does."""
+    in_batch_dir = F.regexp_extract(path, r"(batch_[^/]*\.csv/[^/]+)$", 1)
+    return F.when(in_batch_dir != "", in_batch_dir).otherwise(F.regexp_extract(path, "([^/]+)$", 1))
+
+
+def list_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``path`` of every file in a batch folder."""
+    return list_files(spark, folder, "*").select(_batch_name(F.col("path")).alias("file_name"), "path")
 
 
 def read_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
@@ -27,11 +39,8 @@ def read_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     Each file's header is found by a grouped minimum over its first split,
     which pre-aggregates per task.
     """
-    path = F.col("_metadata.file_path")
-    in_batch_dir = F.regexp_extract(path, r"(batch_[^/]*\.csv/[^/]+)$", 1)
-    name = F.when(in_batch_dir != "", in_batch_dir).otherwise(F.col("_metadata.file_name"))
     text = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
-            .select(name.alias("file_name"),
+            .select(_batch_name(F.col("_metadata.file_path")).alias("file_name"),
                     F.col("_metadata.file_block_start").alias("_start"),
                     F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
     first = (text.filter(F.col("_start") == 0).groupBy(F.col("file_name").alias("_f"))

@@ -10,6 +10,7 @@ from txnflow.jobs import backfill, land, produce, republish
 from txnflow.jobs import export as export_job
 from txnflow.layouts import RAW_FIELDS
 from txnflow.operators.compaction import compact_lines
+from txnflow.operators.delivery import accepted_rows
 from txnflow.operators.export import AcceptAllTransport, read_mark
 from txnflow.sinks.tables import attempt_path, latest_version, write_version
 from txnflow.sinks.topic import producer_options
@@ -43,15 +44,14 @@ def test_produce_to_a_topic_folder(spark, capsys):
 def test_land_then_export_cycle(spark, monkeypatch):
     base = tempfile.mkdtemp(prefix="cycle-")
     land.main([raw_csv(), f"{base}/batches"])
-    job = [f"{base}/batches", f"{base}/snapshots", f"{base}/state", f"{base}/receipts"]
+    job = [f"{base}/batches", f"{base}/snapshots", f"{base}/delivery"]
     export_job.main(job)  # a dry run leaves the mark, so the next run sends everything
-    receipts = spark.read.parquet(f"{base}/receipts")
-    assert receipts.count() == 1 and receipts.first()["n_rows"] == 2
-    assert read_mark(spark, f"{base}/state") == dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    assert read_mark(spark, f"{base}/delivery/mark") == dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     monkeypatch.setattr(export_job, "HttpTransport", lambda url: AcceptAllTransport())
-    export_job.main([*job, "--url", "test"])
-    assert read_mark(spark, f"{base}/state") == dt.datetime(2024, 1, 8, 7, tzinfo=dt.timezone.utc)
-    assert [r["n_rows"] for r in spark.read.parquet(f"{base}/receipts").collect()] == [2, 2]
+    for _ in range(2):  # the second run has nothing to send
+        export_job.main([*job, "--url", "test"])
+        assert read_mark(spark, f"{base}/delivery/mark") == dt.datetime(2024, 1, 8, 7, tzinfo=dt.timezone.utc)
+        assert accepted_rows(spark, f"{base}/delivery").count() == 2
 
 
 def test_quotes_commas_and_backslashes_survive(spark):

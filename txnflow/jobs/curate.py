@@ -1,8 +1,9 @@
-"""Run the curation stream: topic messages to curated Parquet (and console).
+"""Run the curation stream: topic messages to curated Parquet, a quarantine (and the console).
 
-Reads Kafka (``--servers``) or a topic dump folder (``--dump``), converts
-amounts at each processing day's USD/VND rate resolved from the rate
-tables, and appends curated rows every ``--trigger`` seconds.
+Reads Kafka (``--servers``) or a topic dump folder (``--dump``), converts amounts at
+the USD/VND rate that was known when each message arrived, and appends curated rows and
+rejected messages every ``--trigger`` seconds.  With a new checkpoint, a Kafka stream
+goes on at the positions that earlier ones stored in the output folder.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame
 
 from txnflow.jobs.common import session
 from txnflow.layouts import DEFAULT_USD_VND_RATE
-from txnflow.operators.rates import resolve_daily_rates
+from txnflow.operators.rates import rate_periods
 from txnflow.sources.topic import kafka_stream, topic_dump_stream
-from txnflow.streaming.curation import await_any, start_curation
+from txnflow.streaming.curation import start_curation
+from txnflow.streaming.offsets import stored_start
+from txnflow.streaming.outputs import POSITIONS
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -28,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--default-rate", type=float, default=DEFAULT_USD_VND_RATE, help="rate of days without a stored or fetched one")
     ap.add_argument("--servers")
     ap.add_argument("--topic", default="credit-card-transactions")
+    ap.add_argument("--partitions", type=int, help="partitions of the topic, so that a new checkpoint can start at stored positions")
     ap.add_argument("--dump", help="topic dump folder instead of Kafka")
     ap.add_argument("--trigger", type=float, default=30)
     ap.add_argument("--console", action="store_true")
@@ -36,12 +40,12 @@ def main(argv: list[str] | None = None) -> None:
     spark = session("curate-card-stream")
 
     def rates() -> DataFrame:
-        return resolve_daily_rates(spark.read.parquet(args.rate_store), spark.read.parquet(args.rate_responses), default_rate=args.default_rate)
+        return rate_periods(spark.read.parquet(args.rate_store), spark.read.parquet(args.rate_responses))
 
-    messages = topic_dump_stream(spark, args.dump) if args.dump else kafka_stream(spark, args.servers, args.topic)
-    queries = start_curation(messages, rates, args.output_path, args.checkpoint, args.trigger,
-                             available_now=args.once, console=args.console, source_tz=args.source_tz, default_rate=args.default_rate)
-    await_any(spark, queries)
+    messages = topic_dump_stream(spark, args.dump) if args.dump else kafka_stream(
+        spark, args.servers, args.topic, stored_start(spark, f"{args.output_path.rstrip('/')}/{POSITIONS}"), args.partitions and list(range(args.partitions)))
+    start_curation(messages, rates, args.output_path, args.checkpoint, args.trigger,
+                             available_now=args.once, console=args.console, source_tz=args.source_tz, default_rate=args.default_rate).awaitTermination()
 
 
 if __name__ == "__main__":

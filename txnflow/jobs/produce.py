@@ -11,6 +11,7 @@ import argparse
 import json
 import time
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from txnflow.jobs.common import session
@@ -33,14 +34,15 @@ def main(argv: list[str] | None = None) -> dict:
     spark = session("produce-card-messages")
     raw = read_card_file(spark, args.csv_path, RAW_FIELDS)
     messages = encode_messages(raw).select(F.col("message_key").alias("key"), F.col("message_value").alias("value"))
-    total = messages.count()
+    written = Observation("messages")
     start = time.perf_counter()
     try:
-        write_topic(messages, args.topic, producer_options(args.servers, args.acks, args.compression, args.retries), args.folder)
-        sent = total
+        write_topic(messages.observe(written, F.count(F.lit(1)).alias("rows")), args.topic,
+                    producer_options(args.servers, args.acks, args.compression, args.retries), args.folder)
+        total = sent = written.get["rows"]
     except Exception as err:  # the whole write failed; report it as such
         print(f"delivery failed: {err}")
-        sent = 0
+        total, sent = messages.count(), 0
     elapsed = time.perf_counter() - start
     summary = {"total": total, "sent": sent, "failed": total - sent,
                "success_pct": 100.0 * sent / total if total else 0.0,

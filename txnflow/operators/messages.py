@@ -86,3 +86,10 @@ def rejection_reason(df: DataFrame | None = None) -> Column:
             .when(fraud, F.lit("fraud"))
             .when(error, F.lit("error"))
             .when(no_date, F.lit("no_date_part")))
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages that the stream drops, with the first reason for it and their bytes as they came."""
+    decoded = decode_messages(messages, keep=["partition", "offset", "timestamp", "key", "value"])
+    return (decoded.select("partition", "offset", "timestamp", rejection_reason().alias("reason"), "key", "value")
+            .where("reason is not null"))

@@ -187,15 +187,15 @@ def extend_store(store: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def attach_rate(df: DataFrame, rates: DataFrame, date_col: Column,
-                default_rate: float = DEFAULT_USD_VND_RATE) -> DataFrame:
+                default_rate: float = DEFAULT_USD_VND_RATE, stored: bool = False) -> DataFrame:
     """Give each row the rate of ``date_col``'s day; unknown days get the default.
 
-    The per-day rate table is stored once, so Spark knows that it is small and
-    does not shuffle the large side for the lookup.
+    The per-day rate table is stored once, unless it is ``stored`` already, so Spark
+    knows that it is small and does not shuffle the large side for the lookup.
     """
     table = rates.select(F.col("rate_date").alias("_rate_date"), F.col("usd_vnd").alias("_usd_vnd"),
                          F.col("rate_source").alias("_rate_source"))
-    lookup = kept_table(table, "daily-rates")
+    lookup = table if stored else kept_table(table, "daily-rates")
     out = df.withColumn("rate_date", date_col)
     out = out.join(lookup, out["rate_date"] == lookup["_rate_date"], "left")
     return (out.withColumn("usd_vnd", F.coalesce("_usd_vnd", F.lit(float(default_rate))))
@@ -228,13 +228,13 @@ def rate_periods(store: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def attach_known_rate(df: DataFrame, periods: DataFrame, time_col: str = "timestamp",
-                      default_rate: float = DEFAULT_USD_VND_RATE) -> DataFrame:
+                      default_rate: float = DEFAULT_USD_VND_RATE, stored: bool = False) -> DataFrame:
     """Give each row the rate of its UTC day that was known at its time, else the default.
 
     A rate found during the day serves that day's later rows and changes no
     earlier one, so the result does not depend on when rows are processed.
     """
-    lookup = kept_table(periods, "rate-periods")
+    lookup = periods if stored else kept_table(periods, "rate-periods")
     at = df[time_col]
     found = ((F.to_date(at) == lookup["rate_date"]) & (at >= lookup["known_from"])
              & (lookup["known_until"].isNull() | (at < lookup["known_until"])))

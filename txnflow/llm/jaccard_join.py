@@ -28,7 +28,7 @@ are not expanded into pairs either:
    differences from the partner in common, so they are joined by the rarest
    elements of these differences, and only the pairs found so are compared.
 
-Sets are identified by 64-bit hashes and compared by 32-bit element codes.
+Sets and their elements are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -178,12 +178,11 @@ def _signature_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _codes(docs: DataFrame, size: int) -> DataFrame:
-    """The sorted 32-bit element codes of each document's set."""
+    """The sorted element codes of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, grams, bounds in _sets(batches, size):
-            codes = (grams >> np.uint64(32)).astype(np.uint32)
-            packed = [codes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            packed = [grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(packed, pa.binary())], names=["key", "codes"])
 
     return docs.mapInArrow(run, "key long, codes binary")
@@ -193,8 +192,7 @@ def _tokens(sets: DataFrame, percent: int) -> DataFrame:
     """``key`` and ``token`` of the elements that a set must share one of with any set that it is linked with.
 
     ``alone`` counts the set's elements that no other of ``sets`` holds.
-    Elements that no other of ``sets`` holds come first, then the others in the
-    order of their codes.  Linked sets of known sizes share so many elements that
+    Elements are ordered by how many of ``sets`` hold them, the rarest first.  Linked sets of known sizes share so many elements that
     the first few of each include a common one, so a set gives these few for
     every band of sizes that a partner can have.
     """
@@ -202,29 +200,30 @@ def _tokens(sets: DataFrame, percent: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, codes in zip(batch.column("key").to_pylist(), batch.column("codes").to_pylist(), strict=True):
-                codes = np.frombuffer(codes, np.uint32).view(np.int32)
+                codes = np.frombuffer(codes, np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), key)), pa.array(codes)], names=["key", "code"])
 
     def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, n, codes in zip(batch.column("key").to_pylist(), batch.column("n").to_pylist(), batch.column("shared"), strict=True):
-                codes, out = np.sort(codes.values.to_numpy()), []
+                codes, out = codes.values.to_numpy(), []
                 for size in range(-(-n * percent // 100), n * 100 // percent + 1):
                     own, other = _size_band(n), _size_band(size)
                     if out and other == out[-1][0]:
                         continue
                     common = -(-percent * (n + max(_band_start(other), -(-n * percent // 100))) // (100 + percent))
-                    first = codes[:max(0, n - common + 1 - (n - len(codes)))].astype(np.int64).astype(np.uint64)
+                    first = codes[:max(0, n - common + 1 - (n - len(codes)))].astype(np.uint64)
                     low, high = sorted((own, other))
                     out.append((other, mix(first + mix(np.array([low << 32 | high], np.uint64)))))
                 tokens = np.concatenate([x for _, x in out]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(tokens), x)) for x in (key, n - len(codes))] + [pa.array(tokens)],
                                                  names=["key", "alone", "token"])
 
-    holders = Window.partitionBy("code").orderBy("key")
-    alone = F.lag("key").over(holders).isNull() & F.lead("key").over(holders).isNull()
-    shared = (sets.mapInArrow(split, "key long, code int").withColumn("alone", alone)
-              .groupBy("key").agg(F.count("*").alias("n"), F.collect_list(F.when(~F.col("alone"), F.col("code"))).alias("shared")))
+    elements = stored(sets.mapInArrow(split, "key long, code long"), "elements")
+    held = elements.groupBy("code").agg(F.count("*").alias("held")).where("held > 1")
+    rarest = F.sort_array(F.collect_list(F.when(F.col("held").isNotNull(), F.struct("held", "code"))))
+    shared = (elements.join(held, "code", "left").groupBy("key").agg(F.count("*").alias("n"), rarest.alias("shared"))
+              .select("key", "n", F.col("shared.code").alias("shared")))
     return shared.mapInArrow(give, "key long, alone long, token long")
 
 
@@ -246,7 +245,7 @@ def _with_codes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _codes_of_rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for x, y in zip(batch.column("first"), batch.column("second"), strict=True):
-        yield np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
+        yield np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -281,7 +280,7 @@ def _pairs_around(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, component, (x, y) in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "component")), _codes_of_rows(batch), strict=True):
-                codes = np.setxor1d(x, y).view(np.int32)
+                codes = np.setxor1d(x, y).view(np.int64)
                 excess, reach = (100 + percent) * len(codes) - (100 - percent) * len(y), (100 - percent) * len(x)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), v)) for v in (a, b, component, excess, reach)] + [pa.array(codes)],
                                                  names=["a", "b", "component", "excess", "reach", "code"])
@@ -289,7 +288,7 @@ def _pairs_around(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     several = F.min("component") != F.max("component")
     mixed = around.groupBy("a").agg(several.alias("several")).where("several").select("a")
     found = stored(_with_codes(around.join(mixed, "a"), sets)
-                   .mapInArrow(differences, "a long, b long, component long, excess long, reach long, code int"), "differences")
+                   .mapInArrow(differences, "a long, b long, component long, excess long, reach long, code long"), "differences")
     held = found.groupBy("a", "code").agg(F.count("*").alias("held"), several.alias("several")).where("several").drop("several")
     step = 2 * (100 + percent)
     given = (found.join(held, ["a", "code"]).groupBy("a", "b", "component", "excess", "reach").agg(F.sort_array(F.collect_list(F.struct("held", "code"))).alias("codes"))

@@ -41,6 +41,9 @@ HASH_BITS = 25
 HASH_BLOCK = 1 << 17
 _TUPLE = np.dtype([("first", "<u8"), ("second", "<u8"), ("at", "<i8")])
 
+# Bits of a place in a batch of texts, beside those of its hash; a text can't be longer than 2 GB anyway.
+PLACE_BITS = 31
+
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` consecutive values."""
@@ -56,12 +59,14 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def segments(texts: TextBatch, length: int) -> tuple[np.ndarray, ...]:
     """Text number, first start, number of starts, anchor and content hash of every segment."""
     n, k = len(texts.data), min(ANCHOR_BYTES, length)
+    if n >= 1 << PLACE_BITS:
+        raise ValueError(f"a text of {n} bytes is longer than this step can place")
     if n < length:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     places = np.arange(n - k + 1)
     hashes = texts.hashes(places, places + k)
-    smallest = _window_minimum(hashes >> np.uint64(28) << np.uint64(28) | places.astype(np.uint64), length - k + 1)
-    anchor = (smallest & np.uint64((1 << 28) - 1)).astype(np.int64)
+    smallest = _window_minimum(hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | places.astype(np.uint64), length - k + 1)
+    anchor = (smallest & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     starts = np.arange(n - length + 1)
     owner = np.repeat(np.arange(texts.rows), np.diff(texts.offsets))[:len(starts)]
     inside = starts + length <= texts.offsets[owner + 1]
@@ -242,6 +247,7 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("segments").is_valid())
             for doc_id, text, parts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "segments")), strict=True):
                 data = (text or "").encode()
                 yield pa.RecordBatch.from_pylist([
@@ -272,7 +278,8 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
 
     n_suffixes = found.where("varied").agg(F.sum(F.col("count") + length)).first()[0] or 0
     shards = max(1, -(-2 * n_suffixes // RUN_TUPLES))
-    late = (docs.join(open_segments, "doc_id").mapInArrow(texts, "anchor long, doc_id long, start long, bytes binary")
+    # a left join, so that Spark can use the same shuffle of the texts again when it removes the strings
+    late = (docs.join(open_segments, "doc_id", "left").mapInArrow(texts, "anchor long, doc_id long, start long, bytes binary")
             .repartition(shards, "anchor").mapInArrow(sort_shard, "doc_id long, start long, count long"))
     return twins.select("doc_id", "start", "count").union(late)
 

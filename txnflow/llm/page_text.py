@@ -36,11 +36,18 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SKIPPED = frozenset("nav header footer aside form button dialog menu head".split())
 _SKIPPED_ROLES = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)\b", re.I)
-_NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED = re.compile(r"\b(class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adbox|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|header|masthead"
     r"|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended"
     r"|comments?|commentlist|disqus|replies|respond|widget|toolbar|pagination|pager|skip)(?:$|[\s_-])", re.I)
+# An id names furniture only as a whole: "sidebar-left" does, a heading's "related-work" or "side-effects" doesn't.
+_SKIPPED_IDS = re.compile(
+    r"(?:site|page|main|top|bottom|left|right)?[_-]?(?:ads?|advert\w*|adbox|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu\w*|breadcrumbs?|sidebar|footer|header|masthead"
+    r"|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended"
+    r"|comments?|commentlist|disqus|replies|respond|widget|toolbar|pagination|pager)"
+    r"(?:[_-]?(?:box|bar|wrap\w*|container|content|inner|links?|list|posts?|articles?|stories|section|area|banner|thread|form|top|bottom|left|right|\d+))*", re.I)
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _WHOLE = frozenset(("article", "main"))
 _PARAGRAPH_ENDERS = frozenset(
@@ -66,8 +73,16 @@ def _unwanted(tag: str, attributes: str) -> bool:
         return True
     if not attributes or tag in ("body", "html", "article", "main"):
         return False
-    return bool(_SKIPPED_ROLES.search(attributes) or _HIDDEN.search(attributes)
-                or any(_SKIPPED_NAMES.search(a or b or c) for a, b, c in _NAMED.findall(attributes)))
+    if _SKIPPED_ROLES.search(attributes) or _HIDDEN.search(attributes):
+        return True
+    names = [(kind.lower(), a or b or c) for kind, a, b, c in _NAMED.findall(attributes)]
+    return tag not in _HEADINGS and any(_SKIPPED_NAMES.search(x) if kind == "class" else _SKIPPED_IDS.fullmatch(x) for kind, x in names)
+
+
+def _within(element: Element | None, block: Element) -> bool:
+    while element is not None and element is not block:
+        element = element.parent
+    return element is not None
 
 
 def parse(html: str) -> Element:
@@ -75,6 +90,8 @@ def parse(html: str) -> Element:
     root = at = Element("html", None, False)
     text: list[str] = []
     linked = links = 0
+    # an unwanted inline element: its tag, the same tags open inside it, and the block that it began in
+    hidden: tuple[str, int, Element] | None = None
 
     def flush() -> None:
         nonlocal linked
@@ -100,7 +117,9 @@ def parse(html: str) -> Element:
 
     position = 0
     for m in _MARKUP.finditer(html):
-        if m.start() > position:
+        if hidden and not _within(at, hidden[2]):
+            hidden = None  # its block has ended without its end tag
+        if m.start() > position and not hidden:
             piece = html[position:m.start()]
             text.append(piece)
             if links:
@@ -114,8 +133,12 @@ def parse(html: str) -> Element:
             links = 0 if m[2] else 1
         if tag == "br":
             text.append(" ")
-        elif tag in _INLINE and not (m[4] and _unwanted(tag, m[4])):
-            continue
+        elif tag in _INLINE:
+            if hidden and tag == hidden[0]:
+                inside = hidden[1] + (-1 if m[2] else 1)
+                hidden = (tag, inside, hidden[2]) if inside else None
+            elif not hidden and not m[2] and tag not in _VOID and m[4] and _unwanted(tag, m[4]):
+                hidden = tag, 1, at
         elif m[2]:
             flush()
             close((tag,), frozenset())
@@ -126,10 +149,11 @@ def parse(html: str) -> Element:
             elif tag in _CLOSES_SAME:
                 close(_CLOSES_SAME[tag], _LIST_SCOPE)
             if tag not in _VOID and tag not in ("html", "body"):
-                child = Element(tag, at, at.skipped or _unwanted(tag, m[4]))
+                child = Element(tag, at, at.skipped or hidden is not None or _unwanted(tag, m[4]))
                 at.children.append(child)
                 at = child
-    text.append(html[position:])
+    if not hidden or not _within(at, hidden[2]):
+        text.append(html[position:])
     flush()
     return root
 

@@ -4,7 +4,7 @@ The index is fitted on a bounded sample of vectors.  Their neighbour graph is
 cut into balanced parts by repeated spectral bisection, and a small neural
 network learns in which parts a vector's neighbours lie.  Every vector is then
 stored in its most probable part.  A query visits its most probable parts until
-they hold enough of the probability, and the vectors there are ranked by their
+they hold enough of the probability and enough vectors, and those are ranked by their
 exact inner product in double precision.  How much is enough is set on sampled
 queries that the network has not seen.  Queries in a clear cluster visit one or
 two parts, and queries without close neighbours visit many.
@@ -92,12 +92,15 @@ class Router:
         z = np.exp(z - z.max(axis=1, keepdims=True))
         return z / z.sum(axis=1, keepdims=True)
 
-    def visits(self, p: np.ndarray) -> np.ndarray:
-        """Which parts a query with these probabilities visits."""
+    def visits(self, p: np.ndarray, held: np.ndarray | None = None, least: int = 0) -> np.ndarray:
+        """Which parts a query with these probabilities visits; those together hold ``least`` vectors, if all do."""
         order = np.argsort(-p, axis=1)
         ranked = np.take_along_axis(p, order, axis=1)
+        go_on = np.cumsum(ranked, axis=1) - ranked < self.enough
+        if held is not None:
+            go_on |= np.cumsum(held[order], axis=1) - held[order] < least
         chosen = np.empty(p.shape, dtype=bool)
-        np.put_along_axis(chosen, order, np.cumsum(ranked, axis=1) - ranked < self.enough, axis=1)
+        np.put_along_axis(chosen, order, go_on, axis=1)
         return chosen
 
 
@@ -177,27 +180,34 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, samp
     dimension = len(fitted_on[0]) if fitted_on else 0
     router = fit_router(np.array(fitted_on), k) if len(fitted_on) > 1 else Router([np.zeros((max(dimension, 1), 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)])
 
-    def place(every: bool):
+    def place(held: np.ndarray | None):
+        """Puts vectors in their most probable part, or queries, given how many each part holds, in all that they visit."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
                     p = router.probabilities(_matrix(batch.column("embedding")))
-                    row, part = np.nonzero(router.visits(p)) if every else (np.arange(len(p)), p.argmax(axis=1))
+                    row, part = np.nonzero(router.visits(p, held, k + 1)) if held is not None else (np.arange(len(p)), p.argmax(axis=1))
                     yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *(c.take(pa.array(row)) for c in batch.columns)], names=["part", "vec_id", "embedding"])
         return run
 
     schema = "part int, vec_id long, embedding array<float>"
     wanted = F.transform("embedding", lambda x: x.cast("float"))
 
-    def blocks(df: DataFrame, every: bool, size: int, prefix: str) -> DataFrame:
+    def placed_in(df: DataFrame, held: np.ndarray | None, name: str) -> DataFrame:
+        return stored(df.select("vec_id", wanted.alias("embedding")).mapInArrow(place(held), schema), name)
+
+    def blocks(placed: DataFrame, size: int, prefix: str) -> DataFrame:
         """Vectors of one part in lists of about ``size``."""
-        placed = stored(df.select("vec_id", wanted.alias("embedding")).mapInArrow(place(every), schema), prefix)
         number = placed.groupBy("part").agg(F.ceil(F.count("*") / size).alias("blocks"))
         return (placed.join(number, "part").groupBy("part", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"))
                 .agg(F.collect_list("vec_id").alias(f"{prefix}_ids"), F.flatten(F.collect_list("embedding")).alias(f"{prefix}_values")).drop("block"))
 
     usable_queries = usable_vectors(queries).where(F.size("embedding") == dimension)
-    pairs = blocks(usable_queries, True, BLOCK_QUERIES, "query").join(blocks(vectors, False, BLOCK_VECTORS, "vector"), "part")
+    in_parts = placed_in(vectors, None, "vectors")
+    held = np.zeros(router.weights[3].shape[0], dtype=np.int64)
+    for row in in_parts.groupBy("part").count().collect():  # one row per part
+        held[row["part"]] = row["count"]
+    pairs = blocks(placed_in(usable_queries, held, "queries"), BLOCK_QUERIES, "query").join(blocks(in_parts, BLOCK_VECTORS, "vector"), "part")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -83,6 +84,34 @@ class Vocabulary:
             made[joined] = (parts[at], parts[at + 1])
             parts[at:at + 2] = [joined]
 
+    def merge_long(self, text: str) -> list[str]:
+        """The parts that ``merge`` leaves of a long text, found with a queue of possible merges."""
+        n = len(text)
+        size, following, before = [1] * n, list(range(1, n + 1)), list(range(-1, n - 1))
+        waiting: list[tuple[float, int, int, int]] = []
+
+        def offer(i: int) -> None:
+            j = following[i]
+            if j < n:
+                score = self.score.get(text[i:i + size[i] + size[j]])
+                if score is not None:
+                    heappush(waiting, (-score, i, size[i], size[j]))
+
+        for i in range(n):
+            offer(i)
+        while waiting:
+            _, i, left, right = heappop(waiting)
+            j = following[i]
+            if size[i] != left or j >= n or size[j] != right:
+                continue  # one of the two has been merged since
+            size[i], size[j], following[i] = left + right, 0, following[j]
+            if following[i] < n:
+                before[following[i]] = i
+            offer(i)
+            if before[i] >= 0:
+                offer(before[i])
+        return [text[i:i + size[i]] for i in range(n) if size[i]]
+
 
 class Encoder:
     """Word encoder by prefix table; ids are kept as packed 32-bit integers."""
@@ -207,7 +236,7 @@ class Encoder:
         """Ids of ``count`` spaces before ``following``; a space that its word left single joins the run."""
         if following and following[0] == self.vocabulary.id[SPACE]:
             count, following = count + 1, following[1:]
-        return [self.vocabulary.id[part] for part in self.vocabulary.merge(SPACE * count)[0]] + following
+        return [self.vocabulary.id[part] for part in self.vocabulary.merge_long(SPACE * count)] + following
 
     def text(self, text: str) -> bytes:
         """Packed ids of a whole text."""

@@ -100,7 +100,7 @@ def _new_candidates(matches: DataFrame) -> DataFrame:
             .where((F.col("kind") == CANDIDATE) & (F.coalesce("last_end", F.lit(0)) <= F.col("start"))
                    & (F.coalesce("next_start", F.col("end")) >= F.col("end")))
             .withColumn("likely", F.when(F.col("value").rlike("(?i)[a-z]"), 0).when(F.length(_digits(F.col("value"))) >= 13, 2).otherwise(3))
-            .where((F.col("likely") != 2) | F.luhn_check(_digits(F.col("value"))))  # a card number that fails its check is none
+            .where(F.when(F.col("likely") == 2, _passes_luhn(_digits(F.col("value")))).otherwise(True))  # a card number that fails its check is none
             .drop("last_end", "next_start"))
 
 

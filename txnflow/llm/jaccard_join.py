@@ -148,7 +148,7 @@ def signatures(grams: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np.
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", 1 << 20):
             yield part, *ngram_sets(TextBatch(part.column("text")), size)
 
 
@@ -205,25 +205,29 @@ def _tokens(sets: DataFrame, percent: int) -> DataFrame:
 
     def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, n, codes in zip(batch.column("key").to_pylist(), batch.column("n").to_pylist(), batch.column("shared"), strict=True):
+            for key, n, alone, codes in zip(*(batch.column(c).to_pylist() for c in ("key", "n", "alone")), batch.column("rarest"), strict=True):
                 codes, out = codes.values.to_numpy(), []
                 for size in range(-(-n * percent // 100), n * 100 // percent + 1):
                     own, other = _size_band(n), _size_band(size)
                     if out and other == out[-1][0]:
                         continue
                     common = -(-percent * (n + max(_band_start(other), -(-n * percent // 100))) // (100 + percent))
-                    first = codes[:max(0, n - common + 1 - (n - len(codes)))].astype(np.uint64)
+                    first = codes[:max(0, n - common + 1 - alone)].astype(np.uint64)
                     low, high = sorted((own, other))
                     out.append((other, mix(first + mix(np.array([low << 32 | high], np.uint64)))))
                 tokens = np.concatenate([x for _, x in out]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(tokens), x)) for x in (key, n - len(codes))] + [pa.array(tokens)],
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(tokens), x)) for x in (key, alone)] + [pa.array(tokens)],
                                                  names=["key", "alone", "token"])
 
     elements = stored(sets.mapInArrow(split, "key long, code long"), "elements")
     held = elements.groupBy("code").agg(F.count("*").alias("held")).where("held > 1")
     rarest = F.sort_array(F.collect_list(F.when(F.col("held").isNotNull(), F.struct("held", "code"))))
     shared = (elements.join(held, "code", "left").groupBy("key").agg(F.count("*").alias("n"), rarest.alias("shared"))
-              .select("key", "n", F.col("shared.code").alias("shared")))
+              .select("key", "n", (F.col("n") - F.size("shared")).alias("alone"), F.col("shared.code").alias("shared")))
+    # no partner needs more of them than the smallest one that can be linked
+    least = F.ceil(F.col("n") * percent / 100)
+    needed = F.col("n") - F.ceil(percent * (F.col("n") + least) / (100 + percent)) + 1 - F.col("alone")
+    shared = shared.select("key", "n", "alone", F.slice("shared", F.lit(1), F.greatest(needed, F.lit(0)).cast("int")).alias("rarest"))
     return shared.mapInArrow(give, "key long, alone long, token long")
 
 

@@ -60,8 +60,8 @@ def test_curated_messages(spark, folder):
 
 def test_stream_with_another_time_zone_and_default_rate(spark, folder, tmp_path):
     out, checkpoint = str(tmp_path / "curated"), str(tmp_path / "checkpoint")
-    [query] = start_curation(topic_dump_stream(spark, f"{folder}/card_messages.parquet"), lambda: messages.daily_rates(spark, folder),
-                             out, checkpoint, available_now=True, source_tz="Asia/Ho_Chi_Minh", default_rate=20000.0)
+    query = start_curation(topic_dump_stream(spark, f"{folder}/card_messages.parquet"), lambda: messages.daily_rates(spark, folder),
+                           out, checkpoint, available_now=True, source_tz="Asia/Ho_Chi_Minh", default_rate=20000.0)
     query.awaitTermination()
     got = {(r["event_time"] and r["event_time"].strftime("%d %H:%M"), r["Amount"]) for r in read_curated(spark, out).collect()}
     assert got == {("04 23:21", 260000.0), ("04 23:21", 65000.0), ("04 23:21", 0.0), (None, 20000.0)}

@@ -219,7 +219,7 @@ def _tokens(sets: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(tokens), x)) for x in (key, alone)] + [pa.array(tokens)],
                                                  names=["key", "alone", "token"])
 
-    elements = stored(sets.mapInArrow(split, "key long, code long"), "elements")
+    elements = sets.mapInArrow(split, "key long, code long")  # quicker to split again than to store
     held = elements.groupBy("code").agg(F.count("*").alias("held")).where("held > 1")
     rarest = F.sort_array(F.collect_list(F.when(F.col("held").isNotNull(), F.struct("held", "code"))))
     shared = (elements.join(held, "code", "left").groupBy("key").agg(F.count("*").alias("n"), rarest.alias("shared"))

@@ -19,6 +19,9 @@ CURATED_FIELDS = [
     "Merchant Name", "Merchant City", "Errors", "Is Fraud",
 ]
 
+CURATED_TYPES = ("User string, Card string, event_time timestamp, Hour int, DayOfWeek string, Amount double, "
+                 "`Merchant Name` string, `Merchant City` string, Errors string, `Is Fraud` string")
+
 # Columns of the older batch-file layout that the report loader still reads.
 LEGACY_FIELDS = [
     "Card", "Transaction_Date", "Transaction_Time", "Amount_VND",

@@ -38,7 +38,7 @@ def run_cycle(spark: SparkSession, base: str, name: str, messages: DataFrame, ra
 
     def report(mark: dt.datetime) -> DataFrame:
         newer = rows_since_mark(snapshot_rows(spark, snapshot), mark, "resolved_time")
-        return report_rows(newer, full=True, layout_col="layout")
+        return report_rows(newer, full=True, layout_col="layout", time_col="resolved_time")
 
     return deliver_since_mark(spark, report, f"{base}/delivery", transport, label=name)
 

@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
 
     def report(mark: dt.datetime) -> DataFrame:
         newer = rows_since_mark(snapshot_rows(spark, args.snapshot_root), mark, "resolved_time")
-        return report_rows(newer, full=not args.basic, layout_col="layout")
+        return report_rows(newer, full=not args.basic, layout_col="layout", time_col="resolved_time")
 
     if not args.url:
         chunk_limits(report(read_mark(spark, f"{args.delivery_root}/mark")), args.size).orderBy("chunk").show()

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnflow.session import kept_table
+
 # The inside of a quoted field.  Spark writes a quote as \" and a backslash as \; other
 # writers double the quote.  In files of the second kind a backslash is ordinary text.
 BACKSLASH = r'[^"\\]*+(?:(?:\\.|"")[^"\\]*+)*+'
@@ -94,10 +96,11 @@ def records(lines: DataFrame, inside: str = BACKSLASH) -> DataFrame:
     record whose quote is never closed is left out.
     """
     effects = _with_effect(lines.select("file_name", "block", "at", "line_no", "line"), inside)
-    # in most files every line begins and ends outside quotes
-    broken = effects.where("opens").select("file_name").distinct()
-    single = effects.join(broken, "file_name", "left_anti").select("file_name", "line_no", F.col("line").alias("record"))
-    found = single.unionByName(_long_records(effects.join(broken, "file_name", "left_semi")))
+    # in most files every line begins and ends outside quotes; only the others are put in order
+    broken = kept_table(effects.where("opens").select("file_name").distinct(), "files-with-long-records")
+    found = lines.join(broken, "file_name", "left_anti").select("file_name", "line_no", F.col("line").alias("record"))
+    if not broken.isEmpty():
+        found = found.unionByName(_long_records(kept_table(effects.join(broken, "file_name", "left_semi"), "long-records")))
     return found.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from txnflow.operators.compaction import BATCH_NAME, SNAPSHOT_FIELDS, compact_lines
 from txnflow.operators.report import event_time_by_layout
+from txnflow.session import kept_table
 from txnflow.sinks.tables import latest_version, version_path, write_version
 
 MANIFEST = "file_name string, part string, cycle int, n_rows long"
@@ -59,7 +60,8 @@ def compact_new_files(names: DataFrame, read: Callable[[list[str]], DataFrame],
            .join(held, "file_name", "left_anti").collect())  # one row per file of this cycle
     if not new:
         return None
-    rows = (compact_lines(read([row.path for row in new])).withColumn("cycle", F.lit(number)).withColumn("resolved_time", event_time_by_layout("layout")))
+    lines = kept_table(read([row.path for row in new]), "new-lines")  # headers and records are found in several reads
+    rows = (compact_lines(lines).withColumn("cycle", F.lit(number)).withColumn("resolved_time", event_time_by_layout("layout")))
     part = f"part-{uuid.uuid4().hex[:12]}"
     rows.select("cycle", "layout", "source_file", "line_no", "resolved_time", *[f"`{f}`" for f in SNAPSHOT_FIELDS]).write.parquet(f"{root.rstrip('/')}/{part}")
     counts = _read_parts(spark, root, [part]).groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("n_rows"))

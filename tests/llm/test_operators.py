@@ -11,13 +11,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from txnflow.llm.bpe_codec import Vocabulary, encode_and_decode
 from txnflow.llm.components import connected_components
-from txnflow.llm.fuzzy_passages import shared_passages
+from txnflow.llm.fuzzy_passages import blocks, parts_of, shared_passages
 from txnflow.llm.jaccard_join import near_duplicate_groups
 from txnflow.llm.line_dedup import drop_shared_lines
 from txnflow.llm.page_text import extract_main_text, main_text
@@ -142,6 +143,16 @@ def test_short_passages_with_a_fifth_of_their_words_changed(spark):
     assert {(r.doc_id, r.source_id) for r in shared_passages(_documents(spark, texts)).collect()} == expected
 
 
+def test_packed_seeds_take_little_room():
+    rng = np.random.default_rng(13)
+    rows = rng.integers(0, 16, 200_000), rng.integers(0, 2**40, 200_000), np.repeat(np.arange(400) * 7 + 10**12, 500), np.tile(np.arange(500), 400)
+    packed = pa.Table.from_batches(blocks(iter([[x[:90_000] for x in rows], [x[90_000:] for x in rows]]))).sort_by("part")
+    size = sum(len(pa.compress(x.as_py(), "lz4", asbytes=True)) for column in packed.columns[1:] for x in column)
+    assert size < 8 * 200_000
+    for part, columns in enumerate(parts_of(packed.to_batches())):
+        assert all((x == y[rows[0] == part]).all() for x, y in zip(columns, rows[1:], strict=True))
+
+
 @pytest.mark.parametrize("length", [40, 200])
 def test_repeated_bytes(spark, length):
     rng = random.Random(4)

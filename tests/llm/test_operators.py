@@ -16,9 +16,10 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from txnflow.llm import fuzzy_passages
 from txnflow.llm.bpe_codec import Vocabulary, encode_and_decode
 from txnflow.llm.components import connected_components
-from txnflow.llm.fuzzy_passages import blocks, parts_of, shared_passages
+from txnflow.llm.fuzzy_passages import blocks, order_by, parts_of, passage, shared_passages
 from txnflow.llm.jaccard_join import near_duplicate_groups
 from txnflow.llm.line_dedup import drop_shared_lines
 from txnflow.llm.page_text import extract_main_text, main_text
@@ -143,6 +144,29 @@ def test_short_passages_with_a_fifth_of_their_words_changed(spark):
     assert {(r.doc_id, r.source_id) for r in shared_passages(_documents(spark, texts)).collect()} == expected
 
 
+def test_repeated_lines_with_equal_surroundings_are_compared_once(monkeypatch):
+    rng = np.random.default_rng(14)
+    words = lambda n: rng.integers(0, 2**16, n).astype(np.uint16)
+    line, compared, known = words(20), [], {}
+    source, own = np.concatenate([words(50), line, words(50)]), np.tile(np.concatenate([line, words(10)]), 200)
+    longest_part = fuzzy_passages.longest_part
+    monkeypatch.setattr(fuzzy_passages, "longest_part", lambda *x: compared.append(1) or longest_part(*x))
+    for at in range(0, len(own), 30):
+        chain = np.array([[50 + i, at + i] for i in (0, 8, 16)])
+        assert passage(chain, source, own, 40, 80, known) is None
+        assert passage(chain, source, own, 20, 80, known) == (at, at + 20, 50, 70, 20)
+    assert len(compared) < 10
+
+
+def test_rows_are_ordered_by_all_columns():
+    rng = np.random.default_rng(15)
+    for tops in ((5, 9, 7), (2**40, 2**20, 3), (2**62, 9, 2**62), (9, 2**62, 4)):
+        columns = [rng.integers(-top, top, 3000) for top in tops]
+        order = order_by(*columns)
+        assert list(zip(*(x[order].tolist() for x in columns), strict=True)) == sorted(zip(*(x.tolist() for x in columns), strict=True))
+    assert len(order_by(*[np.zeros(0, np.int64)] * 2)) == 0
+
+
 def test_packed_seeds_take_little_room():
     rng = np.random.default_rng(13)
     rows = rng.integers(0, 16, 200_000), rng.integers(0, 2**40, 200_000), np.repeat(np.arange(400) * 7 + 10**12, 500), np.tile(np.arange(500), 400)

@@ -102,7 +102,8 @@ def test_quality_filter_keeps_clean_text(spark):
     assert {r.doc_id for r in keep_good_documents(_documents(spark, prose + junk)).collect()} == set(range(30))
 
 
-def test_fuzzy_passages(spark):
+@pytest.mark.parametrize("every_place", [True, False])
+def test_fuzzy_passages(spark, every_place):
     rng = random.Random(7)
     words = lambda n: ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n)]
     passages = [words(80) for _ in range(10)]
@@ -110,7 +111,7 @@ def test_fuzzy_passages(spark):
     texts = [" ".join(words(30) + p + words(50)) for p in passages]
     texts += [" ".join(words(rng.randint(0, 60)) + changed(passages[i % 10]) + words(20)) for i in range(50)]
     texts += [" ".join(words(150)) for _ in range(40)] + ODD_TEXTS[:8]
-    found = shared_passages(_documents(spark, texts)).collect()
+    found = shared_passages(_documents(spark, texts), every_place=every_place).collect()
     assert {r.doc_id for r in found} == set(range(10, 60))
     assert all(r.source_id % 10 == r.doc_id % 10 and r.end - r.start >= 40 for r in found)
 
@@ -119,16 +120,18 @@ def _new_words(rng, n):
     return ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n)]
 
 
-def test_passage_whose_parts_stand_in_earlier_documents(spark):
+@pytest.mark.parametrize("every_place", [True, False])
+def test_passage_whose_parts_stand_in_earlier_documents(spark, every_place):
     rng = random.Random(11)
     passage = _new_words(rng, 60)
     parts = [passage[:30], passage[30:]] * 20 + [passage, passage] + [passage[:30], passage[30:]] * 20 + [passage]
     texts = [" ".join(_new_words(rng, 20) + part + _new_words(rng, 20)) for part in parts]
-    found = {(r.doc_id, r.source_id, r.start, r.end) for r in shared_passages(_documents(spark, texts)).collect()}
+    found = {(r.doc_id, r.source_id, r.start, r.end) for r in shared_passages(_documents(spark, texts), every_place=every_place).collect()}
     assert {x[0] for x in found} == {41, 82} and (41, 40, 20, 80) in found and found & {(82, 40, 20, 80), (82, 41, 20, 80)}
 
 
-def test_short_passages_with_a_fifth_of_their_words_changed(spark):
+@pytest.mark.parametrize("every_place", [True, False])
+def test_short_passages_with_a_fifth_of_their_words_changed(spark, every_place):
     rng = random.Random(12)
     texts, expected = [], set()
     for i in range(300):
@@ -141,7 +144,34 @@ def test_short_passages_with_a_fifth_of_their_words_changed(spark):
         equal = np.array([x == y for x, y in zip(a, b, strict=True)])
         if any(5 * equal[j:j + n].sum() >= 4 * n for n in range(40, 61) for j in range(len(a) - n + 1)):
             expected.add((2 * i + 1, 2 * i))
-    assert {(r.doc_id, r.source_id) for r in shared_passages(_documents(spark, texts)).collect()} == expected
+    assert {(r.doc_id, r.source_id) for r in shared_passages(_documents(spark, texts), every_place=every_place).collect()} == expected
+
+
+@pytest.mark.parametrize("every_place", [True, False])
+def test_passage_of_the_only_two_documents(spark, every_place):
+    passage = _new_words(random.Random(18), 50)
+    found = shared_passages(_documents(spark, [" ".join(passage)] * 2), every_place=every_place).collect()
+    assert [tuple(r) for r in found] == [(1, 0, 50, 0, 0, 50, 50)]
+
+
+def test_changed_copy_of_a_passage_whose_words_stand_in_many_documents(spark):
+    rng = random.Random(16)
+    passage = _new_words(rng, 60)
+    copy = [_new_words(rng, 1)[0] if i % 8 == 7 else word for i, word in enumerate(passage)]
+    pieces = [passage[i:i + 7] for i in range(0, 60, 3)]
+    parts = [*pieces, passage, *pieces * 20, copy, *pieces]
+    texts = [" ".join(_new_words(rng, 20) + part + _new_words(rng, 20)) for part in parts]
+    found = shared_passages(_documents(spark, texts)).collect()
+    assert [(r.doc_id, r.source_id, r.start, r.source_start) for r in found] == [(21 + 20 * 20, 20, 20, 20)]
+    assert found[0].n_same == 53 and 59 <= found[0].end - found[0].start <= 60
+
+
+def test_all_links_of_a_seed():
+    rng = np.random.default_rng(17)
+    seed, doc, place = (x.astype(np.int64) for x in np.unique(rng.integers(0, (9, 20, 30), (800, 3)), axis=0).T)
+    got = [row for found in fuzzy_passages.all_links(seed, doc, place) for row in zip(*(x.tolist() for x in found), strict=True)]
+    rows = list(zip(seed.tolist(), doc.tolist(), place.tolist(), strict=True))
+    assert sorted(got) == sorted((d, e, q << 32 | p << 1) for s, d, p in rows for t, e, q in rows if s == t and e < d)
 
 
 def test_repeated_lines_with_equal_surroundings_are_compared_once(monkeypatch):
